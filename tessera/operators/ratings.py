@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.render import bracketed_row
+from tessera.functions.sketches import DEFAULT_LG_K, approx_distinct
 from tessera.tables import read_table
 
 RATING_COLUMNS = ("user_id", "movie_id", "rating", "rated_at")
@@ -155,11 +156,11 @@ def movie_rating_summary(ratings: DataFrame) -> DataFrame:
         "movie_id", "n_ratings", "n_users", "avg_rating", "min_rating", "max_rating")
 
 
-def approx_distinct_raters_by_movie(ratings: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per movie: exact row count and a HyperLogLog++ estimate of raters."""
+def approx_distinct_raters_by_movie(ratings: DataFrame, lg_k: int = DEFAULT_LG_K) -> DataFrame:
+    """Per movie: exact row count and an HLL sketch estimate of raters."""
     return ratings.groupBy("movie_id").agg(
         F.count(F.lit(1)).alias("n_ratings"),
-        F.approx_count_distinct("user_id", rsd).alias("n_users"))
+        approx_distinct("user_id", lg_k).alias("n_users"))
 
 
 def ratings_latest_per_pair(ratings: DataFrame) -> DataFrame:

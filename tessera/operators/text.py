@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import (fold_case, space_token_count,
                                     space_token_length_total, space_tokens)
+from tessera.functions.sketches import DEFAULT_LG_K, approx_distinct_texts
 from tessera.operators.ranking import global_rank
 from tessera.tables import read_table
 
@@ -67,10 +68,11 @@ def word_step_count(lines: DataFrame, step: int = 3, line_col: str = "line") ->
     return counts.select("word", (F.lit(1) + F.lit(step) * (F.col("n") - 1)).cast("long").alias("score"))
 
 
-def approx_distinct_words(lines: DataFrame, line_col: str = "line", rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct tokens, with the exact token count."""
+def approx_distinct_words(lines: DataFrame, line_col: str = "line", lg_k: int = DEFAULT_LG_K) -> DataFrame:
+    """HLL sketch estimate of distinct tokens (the empty token included),
+    with the exact token count."""
     return tokens(lines, line_col).agg(
-        F.approx_count_distinct("word", rsd).alias("distinct_words"),
+        approx_distinct_texts("word", lg_k).alias("distinct_words"),
         F.count(F.lit(1)).alias("n_tokens"))
 
 

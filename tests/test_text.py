@@ -94,6 +94,12 @@ def test_approx_distinct_words_within_bounds(spark, sf001):
     assert abs(r.distinct_words - n_words) <= 0.05 * n_words
 
 
+def test_approx_distinct_words_counts_the_empty_token(spark):
+    lines = spark.createDataFrame([("",), ("a a",), (" b",)], "line string")
+    r = X.approx_distinct_words(lines).first()
+    assert (r.distinct_words, r.n_tokens) == (3, 5)
+
+
 @pytest.mark.parametrize("folder_fixture", ["sf001", "odd"])
 @pytest.mark.parametrize("fn, sql", [
     (X.word_count_from_tables, X.WORD_COUNT_SQL),
