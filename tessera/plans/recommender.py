@@ -11,6 +11,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,6 +24,13 @@ log = logging.getLogger(__name__)
 
 @dataclass
 class RecommenderJob:
+    """One factor model over ``ratings`` and everything derived from it.
+
+    The training rows are persisted on first use, since the count, the fit
+    and the error all read them; a lost executor's share is recomputed from
+    lineage.  Call :meth:`release` when the job's outputs are written.
+    """
+
     ratings: DataFrame
     movies: DataFrame
     settings: rec.FactorSettings = rec.FactorSettings()
@@ -32,7 +40,7 @@ class RecommenderJob:
     @property
     def training(self) -> DataFrame:
         if self._training is None:
-            self._training = rec.training_rows(self.ratings)
+            self._training = rec.training_rows(self.ratings).persist(StorageLevel.MEMORY_AND_DISK)
         return self._training
 
     @property
@@ -59,21 +67,34 @@ class RecommenderJob:
     def user_history(self, user: int = 384) -> DataFrame:
         return user_history_titles(self.ratings, self.movies, user)
 
+    def release(self) -> None:
+        """Drop the persisted training rows (the model's factors stay)."""
+        if self._training is not None:
+            self._training.unpersist()
+
 
 def run_recommender(spark: SparkSession, colon_ratings_path: str, movies: DataFrame,
                     user: int = 384, seed: int = 42) -> tuple[RecommenderJob, DataFrame]:
-    """Run the whole job; log the reports and return the all-user lists."""
-    ratings = read_colon_ratings(spark, colon_ratings_path)
-    job = RecommenderJob(ratings, movies, rec.FactorSettings(seed=seed))
-    n_rows = job.training.count()
-    log.info("training rows: %d", n_rows)
-    mse = job.training_mse().first()
-    log.info("training mean squared error: %s", mse["mse"] if mse else None)
-    log.info("titles rated by user %d: %s", user,
-             [r["title"] for r in job.user_history(user).toLocalIterator()])
-    log.info("top titles for user %d: %s", user,
-             [r["title"] for r in job.recommend_user(user, 20).toLocalIterator()])
-    return job, job.recommend_all(10)
+    """Run the whole job; log the reports and return the all-user lists.
+
+    The parsed rating lines are persisted while the reports read them and
+    released afterwards; the returned lists depend only on the model.
+    """
+    ratings = read_colon_ratings(spark, colon_ratings_path).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        job = RecommenderJob(ratings, movies, rec.FactorSettings(seed=seed))
+        log.info("training rows: %d", job.training.count())
+        mse = job.training_mse().first()
+        log.info("training mean squared error: %s", mse["mse"] if mse else None)
+        log.info("titles rated by user %d: %s", user,
+                 [r["title"] for r in job.user_history(user).toLocalIterator()])
+        log.info("top titles for user %d: %s", user,
+                 [r["title"] for r in job.recommend_user(user, 20).toLocalIterator()])
+        recommendations = job.recommend_all(10)
+    finally:
+        ratings.unpersist()
+    job.release()
+    return job, recommendations
 
 
 # --- jobs over a table folder ---------------------------------------------

@@ -51,7 +51,10 @@ def _convert(raw: Column, dtype: T.DataType) -> Column:
 
 def _parse(lines: DataFrame, schema: T.StructType, sep: str, text_col: str):
     parts = F.split(F.col(text_col), literal_separator(sep), -1)
-    parsed = lines.select(F.col(text_col).alias("_line"), parts.alias("_parts"))
+    # Splitting through a one-row generator evaluates the split once per line:
+    # filters on the fields cannot be pushed below a generator and re-split.
+    parsed = lines.select(F.inline(F.array(F.struct(F.col(text_col).alias("_line"),
+                                                    parts.alias("_parts")))))
     fields, checks = [], [F.size("_parts") == F.lit(len(schema.fields))]
     for i, field in enumerate(schema.fields):
         raw = F.get(F.col("_parts"), i)
