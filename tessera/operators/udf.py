@@ -4,6 +4,8 @@
   DataFrame) to every batch of rows;
 * :func:`filter_rows` keeps the rows for which a vectorized predicate over
   chosen columns is true;
+* :func:`flat_map_rows` applies a vectorized one-to-many mapping: each
+  batch may produce any number of rows per input row;
 * :func:`map_partitions` calls a function once per partition with the
   partition index and an iterator of batches.
 
@@ -41,6 +43,17 @@ def filter_rows(df: DataFrame, predicate: Callable[..., pd.Series], columns: Seq
     return df.filter(F.pandas_udf(test, T.BooleanType())(F.struct(*[F.col(c) for c in names])))
 
 
+def flat_map_rows(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame],
+                  schema: T.StructType | str) -> DataFrame:
+    """Apply a one-to-many ``fn`` to each batch; empty outputs are skipped."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            out = fn(pdf)
+            if len(out):
+                yield out
+    return df.mapInPandas(run, schema)
+
+
 def map_partitions(df: DataFrame, fn: Callable[[int, Iterator[pd.DataFrame]], Iterator[pd.DataFrame]],
                    schema: T.StructType | str) -> DataFrame:
     """Call ``fn(partition_index, batches)`` once per partition."""
@@ -63,6 +76,19 @@ def is_high_rating(rating: pd.Series) -> pd.Series:
     return rating >= 4.0
 
 
+def split_line_tokens(pdf: pd.DataFrame) -> pd.DataFrame:
+    """One-to-many mapping: every space-separated token of each line with its
+    position (a zero-length line is one empty token, an all-space line none)."""
+    trimmed = pdf["line"].str.rstrip(" ")
+    tokens = trimmed.str.split(" ", regex=False)
+    tokens = tokens.where(trimmed != "", pd.Series([[]] * len(pdf), index=pdf.index, dtype=object))
+    tokens = tokens.where(pdf["line"] != "", pd.Series([[""]] * len(pdf), index=pdf.index, dtype=object))
+    out = pd.DataFrame({"line_id": pdf["line_id"], "token": tokens}).explode("token")
+    out = out[out["token"].notna()]
+    out["position"] = out.groupby(level=0).cumcount().astype("int32")
+    return out[["line_id", "position", "token"]].reset_index(drop=True)
+
+
 def partition_summary(index: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Partition function: row count and rated_at range of one partition."""
     rows, lo, hi = 0, None, None
@@ -78,6 +104,7 @@ def partition_summary(index: int, batches: Iterator[pd.DataFrame]) -> Iterator[p
 
 PARTITION_SUMMARY_SCHEMA = "partition int, rows long, first_rated_at long, last_rated_at long"
 CENTRED_SCHEMA = "user_id long, movie_id long, centred double"
+TOKEN_ROWS_SCHEMA = "line_id long, position int, token string"
 
 
 def udf_row_function_from_tables(spark, folder: str) -> DataFrame:
@@ -93,3 +120,10 @@ def udf_partition_function_from_tables(spark, folder: str) -> DataFrame:
     from tessera.tables import read_table
     ratings = read_table(spark, folder, "ratings").select("rated_at")
     return map_partitions(ratings, partition_summary, PARTITION_SUMMARY_SCHEMA)
+
+
+def udtf_flat_map_from_tables(spark, folder: str) -> DataFrame:
+    """Text lines flat-mapped to (line_id, position, token) by a Python mapping."""
+    from tessera.tables import read_table
+    lines = read_table(spark, folder, "text_lines").select("line_id", "line")
+    return flat_map_rows(lines, split_line_tokens, TOKEN_ROWS_SCHEMA)

@@ -9,6 +9,8 @@ from tessera.operators import udf
 from tessera.plans.rating_report import run_rating_report
 from tessera.plans.recommender import RecommenderJob
 from tessera.tables import read_table, table_path
+from tessera.operators.text import LINE_TOKENS_SQL
+from tests.oracle import assert_same_rows
 
 
 @pytest.fixture(scope="module")
@@ -82,6 +84,16 @@ def test_row_function_and_predicate(spark):
         (1, 1.75), (2, 0.25), (4, 1.25)]
 
 
+def test_flat_map_matches_built_in_tokens(spark, odd):
+    from tessera.operators.text import line_tokens
+    lines = spark.createDataFrame([(1, "a  b "), (2, ""), (3, "   "), (4, " x\ty"), (5, "é")],
+                                  "line_id long, line string")
+    got = sorted(map(tuple, udf.flat_map_rows(lines, udf.split_line_tokens, udf.TOKEN_ROWS_SCHEMA).collect()))
+    assert got == sorted(map(tuple, line_tokens(lines).collect()))
+    table = udf.udtf_flat_map_from_tables(spark, odd)
+    assert_same_rows(table, odd, LINE_TOKENS_SQL)
+
+
 def test_partition_function_sees_each_partition_once(spark):
     df = spark.range(0, 1000, 1, 4).select(F.col("id").alias("rated_at"))
     rows = udf.map_partitions(df, udf.partition_summary, udf.PARTITION_SUMMARY_SCHEMA).collect()
