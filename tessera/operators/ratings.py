@@ -39,6 +39,17 @@ def rating_counts(ratings: DataFrame, key: str) -> DataFrame:
     return ratings.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
 
 
+def user_rating_totals(ratings: DataFrame) -> DataFrame:
+    """Per user: rows ``n``, and sum and count of known ratings.
+
+    One shuffle of the ratings serves every per-user report (activity,
+    raters, means by age); the result has one row per user.
+    """
+    return ratings.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("rating").alias("rating_sum"),
+        F.count("rating").alias("rating_count"))
+
+
 # --- single-table lookups -------------------------------------------------
 
 def user_ratings(ratings: DataFrame, user: int = 338) -> DataFrame:
@@ -54,16 +65,19 @@ def movie_by_id(movies: DataFrame, movie: int = 1) -> DataFrame:
 
 # --- top-k and popularity -------------------------------------------------
 
+def top_counts(counts: DataFrame, key: str, k: int) -> DataFrame:
+    """The k keys with the largest ``n``; ties broken by the smaller key."""
+    return counts.select(key, "n").orderBy(F.desc("n"), F.asc(key)).limit(k)
+
+
 def most_active_users(ratings: DataFrame, k: int = 3) -> DataFrame:
     """The k users with the most rating rows; ties broken by smaller id."""
-    return (rating_counts(ratings, "user_id")
-            .orderBy(F.desc("n"), F.asc("user_id")).limit(k))
+    return top_counts(rating_counts(ratings, "user_id"), "user_id", k)
 
 
 def most_rated_movies(ratings: DataFrame, k: int = 3) -> DataFrame:
     """The k movie ids with the most rating rows; ties broken by smaller id."""
-    return (rating_counts(ratings, "movie_id")
-            .orderBy(F.desc("n"), F.asc("movie_id")).limit(k))
+    return top_counts(rating_counts(ratings, "movie_id"), "movie_id", k)
 
 
 def movie_popularity(ratings: DataFrame, movies: DataFrame) -> DataFrame:
@@ -72,9 +86,13 @@ def movie_popularity(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     Ratings are counted per id before the join, so the join sees one row per
     movie on both sides whatever the skew of the ratings.
     """
-    counts = rating_counts(ratings, "movie_id")
+    return popularity_from_counts(rating_counts(ratings, "movie_id"), movies)
+
+
+def popularity_from_counts(movie_counts: DataFrame, movies: DataFrame) -> DataFrame:
+    """:func:`movie_popularity` from precomputed (movie_id, n)."""
     catalog = _catalog_titles(movies, with_genres=True)
-    return (counts.join(catalog, "movie_id")
+    return (movie_counts.join(catalog, "movie_id")
             .select("movie_id", "title", "genres", "n")
             .orderBy(F.desc("n"), F.asc("movie_id")))
 
@@ -85,7 +103,11 @@ def top_movies_with_ties(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     The maximum is taken over all counted ids before the catalog lookup, so a
     winning id missing from the catalog yields no row.
     """
-    counts = rating_counts(ratings, "movie_id")
+    return ties_from_counts(rating_counts(ratings, "movie_id"), movies)
+
+
+def ties_from_counts(counts: DataFrame, movies: DataFrame) -> DataFrame:
+    """:func:`top_movies_with_ties` from precomputed (movie_id, n)."""
     top = counts.agg(F.max("n").alias("top_n"))  # exactly one row
     winners = counts.join(F.broadcast(top), counts["n"] == top["top_n"]).select("movie_id", "n")
     titles = _catalog_titles(movies.join(winners.select("movie_id"), "movie_id", "left_semi"))
@@ -96,8 +118,12 @@ def top_movies_with_ties(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
 def extreme_age_users(ratings: DataFrame, users: DataFrame) -> DataFrame:
     """Users (raters or not) whose age equals the youngest or oldest rater age."""
-    raters = ratings.select("user_id").distinct()
-    rater_users = users.join(raters, "user_id", "left_semi")
+    return extreme_ages_from_raters(ratings.select("user_id").distinct(), users)
+
+
+def extreme_ages_from_raters(raters: DataFrame, users: DataFrame) -> DataFrame:
+    """:func:`extreme_age_users` from the distinct rater ids (column user_id)."""
+    rater_users = users.join(raters.select("user_id"), "user_id", "left_semi")
     bounds = rater_users.agg(F.min("age").alias("lo"), F.max("age").alias("hi"))  # one row
     hit = (users["age"] == bounds["lo"]) | (users["age"] == bounds["hi"])
     return users.join(F.broadcast(bounds), hit).select("user_id", "age", "gender")
@@ -109,9 +135,12 @@ def avg_rating_by_age(ratings: DataFrame, users: DataFrame, lo: int = 25, hi: in
     Ratings are reduced to (sum, count) per user before meeting the user
     table, so the join moves one row per user instead of one per rating.
     """
-    per_user = ratings.groupBy("user_id").agg(
-        F.sum("rating").alias("rating_sum"), F.count("rating").alias("rating_count"),
-        F.count(F.lit(1)).alias("rows"))
+    return means_by_age_from_totals(user_rating_totals(ratings), users, lo, hi)
+
+
+def means_by_age_from_totals(per_user: DataFrame, users: DataFrame, lo: int = 25,
+                             hi: int = 30) -> DataFrame:
+    """:func:`avg_rating_by_age` from per-user (rating_sum, rating_count)."""
     band = users.filter(F.col("age").between(lo, hi)).select("user_id", "age")
     by_age = per_user.join(band, "user_id").groupBy("age").agg(
         F.sum("rating_sum").alias("s"), F.sum("rating_count").alias("c"))
@@ -144,16 +173,22 @@ def user_history_titles(ratings: DataFrame, movies: DataFrame, user: int = 384)
 def movie_rating_summary(ratings: DataFrame) -> DataFrame:
     """Per movie: rows, exact distinct raters, and mean/min/max rating.
 
-    Distinct raters are counted by first reducing to distinct (movie, user)
-    pairs, which aggregates partially on both shuffles.
+    Rows are first combined per (movie, user) pair, which both spreads a hot
+    movie over many shuffle keys and makes each remaining row one distinct
+    rater; the per-movie totals then add the pair partials.  Two
+    partial-aggregating shuffles, no join.
     """
-    stats = ratings.groupBy("movie_id").agg(
-        F.count(F.lit(1)).alias("n_ratings"), F.avg("rating").alias("avg_rating"),
-        F.min("rating").alias("min_rating"), F.max("rating").alias("max_rating"))
-    raters = (ratings.select("movie_id", "user_id").distinct()
-              .groupBy("movie_id").agg(F.count("user_id").alias("n_users")))
-    return stats.join(raters, "movie_id").select(
-        "movie_id", "n_ratings", "n_users", "avg_rating", "min_rating", "max_rating")
+    pairs = ratings.groupBy("movie_id", "user_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("rating").alias("s"), F.count("rating").alias("c"),
+        F.min("rating").alias("lo"), F.max("rating").alias("hi"))
+    per_movie = pairs.groupBy("movie_id").agg(
+        F.sum("rows").alias("n_ratings"), F.count(F.lit(1)).alias("n_users"),
+        F.sum("s").alias("s"), F.sum("c").alias("c"),
+        F.min("lo").alias("min_rating"), F.max("hi").alias("max_rating"))
+    return per_movie.select(
+        "movie_id", F.col("n_ratings").cast("long").alias("n_ratings"), "n_users",
+        F.when(F.col("c") > 0, F.col("s") / F.col("c")).alias("avg_rating"),
+        "min_rating", "max_rating")
 
 
 def approx_distinct_raters_by_movie(ratings: DataFrame, lg_k: int = DEFAULT_LG_K) -> DataFrame:

@@ -3,11 +3,13 @@ once per session and write every rating report.
 
 Each report is written as JSON Lines under ``out_dir/<report>``; the user's
 titled ratings replace earlier output.  The job returns one row per report
-with its row count, read back from what was written.
+with its row count, read back from what was written.  Count-based reports
+share one per-movie and one per-user aggregate of the ratings.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,34 +26,54 @@ def save_user_rated_titles(ratings: DataFrame, movies: DataFrame, path: str,
 
 
 def rating_reports(ratings: DataFrame, movies: DataFrame, users: DataFrame, user: int = 338,
-                   movie: int = 1, k: int = 3, lo: int = 25, hi: int = 30) -> dict[str, DataFrame]:
-    """Every rating report over the three tables, keyed by report name."""
+                   movie: int = 1, k: int = 3, lo: int = 25, hi: int = 30,
+                   by_movie: DataFrame | None = None,
+                   by_user: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Every rating report over the three tables, keyed by report name.
+
+    The per-movie counts and per-user totals are each one shuffle of the
+    ratings; all count-based reports are derived from them, so the ratings
+    are shuffled twice in total rather than once per report.
+    """
+    by_movie = by_movie if by_movie is not None else R.rating_counts(ratings, "movie_id")
+    by_user = by_user if by_user is not None else R.user_rating_totals(ratings)
     return {
         "user_ratings": R.user_ratings(ratings, user),
         "movie_by_id": R.movie_by_id(movies, movie),
-        "most_active_users": R.most_active_users(ratings, k),
-        "most_rated_movies": R.most_rated_movies(ratings, k),
-        "movie_popularity": R.movie_popularity(ratings, movies),
-        "top_movies_with_ties": R.top_movies_with_ties(ratings, movies),
-        "extreme_age_users": R.extreme_age_users(ratings, users),
-        "avg_rating_by_age": R.avg_rating_by_age(ratings, users, lo, hi),
+        "most_active_users": R.top_counts(by_user, "user_id", k),
+        "most_rated_movies": R.top_counts(by_movie, "movie_id", k),
+        "movie_popularity": R.popularity_from_counts(by_movie, movies),
+        "top_movies_with_ties": R.ties_from_counts(by_movie, movies),
+        "extreme_age_users": R.extreme_ages_from_raters(by_user, users),
+        "avg_rating_by_age": R.means_by_age_from_totals(by_user, users, lo, hi),
     }
 
 
 def run_rating_report(spark: SparkSession, ratings_path: str, movies_path: str, users_path: str,
                       out_dir: str, user: int = 338, movie: int = 1, k: int = 3,
                       lo: int = 25, hi: int = 30) -> DataFrame:
-    """Read the three Parquet files, write all reports, return (report, rows)."""
+    """Read the three Parquet files, write all reports, return (report, rows).
+
+    The two shared aggregates (one row per movie, one per user) are
+    persisted while the reports are written and released afterwards.
+    """
     ratings = spark.read.parquet(ratings_path)
     movies = spark.read.parquet(movies_path)
     users = spark.read.parquet(users_path)
+    by_movie = R.rating_counts(ratings, "movie_id").persist(StorageLevel.MEMORY_AND_DISK)
+    by_user = R.user_rating_totals(ratings).persist(StorageLevel.MEMORY_AND_DISK)
     base = out_dir.rstrip("/")
     written = {}
-    for name, df in rating_reports(ratings, movies, users, user, movie, k, lo, hi).items():
-        df.write.mode("overwrite").json(f"{base}/{name}")
-        written[name] = df.schema
-    save_user_rated_titles(ratings, movies, f"{base}/user_rated_titles", user)
-    written["user_rated_titles"] = R.user_rated_titles(ratings, movies, user).schema
+    try:
+        reports = rating_reports(ratings, movies, users, user, movie, k, lo, hi, by_movie, by_user)
+        for name, df in reports.items():
+            df.write.mode("overwrite").json(f"{base}/{name}")
+            written[name] = df.schema
+        save_user_rated_titles(ratings, movies, f"{base}/user_rated_titles", user)
+        written["user_rated_titles"] = R.user_rated_titles(ratings, movies, user).schema
+    finally:
+        by_movie.unpersist()
+        by_user.unpersist()
     counts = [spark.read.schema(schema).json(f"{base}/{name}")
               .agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("report"), "rows")
               for name, schema in written.items()]
