@@ -23,8 +23,24 @@ CLUSTER_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Streaming state (running totals, late page views) kept in RocksDB on
+    # local disk with changelog checkpoints, so large state does not live on
+    # the JVM heap and each batch uploads only what changed.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Target bytes per shuffle partition before adaptive coalescing.
+SHUFFLE_BYTES_PER_PARTITION = 128 * 1024 * 1024
+
+
+def shuffle_partitions_for(input_bytes: int, cores: int) -> int:
+    """Initial shuffle partition count for ``input_bytes`` of input: enough
+    partitions of about 128 MB, at least two per core.  Adaptive execution
+    coalesces the partitions that turn out small."""
+    return max(2 * cores, -(-input_bytes // SHUFFLE_BYTES_PER_PARTITION))
+
 
 def build_session(master: str | None = None, app_name: str = "tessera",
                   shuffle_partitions: int | None = None,

@@ -21,10 +21,21 @@ def text_column(df: DataFrame, name: str) -> "F.Column":
     return F.col(name).cast("string") if name in df.columns else F.lit(None).cast("string")
 
 
-def read_scores_json(spark: SparkSession, path: str) -> DataFrame:
-    """(name, score) from JSON Lines with an inferred schema; a numeric
-    score is kept as the digits of the number."""
-    raw = read_json_lines(spark, path)
+SCORES_TEXT_SCHEMA = T.StructType([T.StructField("name", T.StringType()),
+                                   T.StructField("score", T.StringType())])
+
+
+def read_scores_json(spark: SparkSession, path: str, infer: bool = True) -> DataFrame:
+    """(name, score) from JSON Lines; a numeric score is kept as the digits
+    of the number.
+
+    With ``infer`` the schema is inferred (mixed numbers and text become
+    text), which costs one extra pass over all files.  ``infer=False``
+    declares both fields as text instead: the rows are identical, because a
+    number read into a text field keeps its written digits, and the extra
+    pass is saved on large inputs.
+    """
+    raw = read_json_lines(spark, path, None if infer else SCORES_TEXT_SCHEMA)
     return raw.select(text_column(raw, "name").alias("name"), text_column(raw, "score").alias("score"))
 
 

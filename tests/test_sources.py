@@ -149,3 +149,17 @@ def test_warehouse_job_is_repeatable(spark, scratch):
     again = warehouse_high_scorers(spark, p, s, "wh_test", f"{scratch}/db", 90)
     assert sorted(map(tuple, again.collect()), key=str) == rows
     assert spark.table("wh_test.people").count() == 4
+
+
+def test_declared_text_schema_reads_scores_like_inference(spark, scratch):
+    path = write_text(scratch, ['{"name":"Andy","score":100}', '{"name":"Lily","score":"a"}',
+                                '{"name":"Mo","score":99999999999999999999}', '{"score":" 7"}'])
+    inferred = sorted(map(tuple, jsonl.read_scores_json(spark, path).collect()), key=str)
+    declared = sorted(map(tuple, jsonl.read_scores_json(spark, path, infer=False).collect()), key=str)
+    assert inferred == declared
+
+
+def test_shuffle_sizing():
+    from tessera.session import shuffle_partitions_for
+    assert shuffle_partitions_for(10 * 1024**2, 8) == 16
+    assert shuffle_partitions_for(100 * 1024**4, 8000) == 819200

@@ -110,3 +110,21 @@ def test_batch_preview_prints_top_words(spark, scratch, capsys):
                                           record_to=rec))
     assert "-- batch 0" in capsys.readouterr().out
     assert sorted(map(tuple, spark.read.parquet(rec).select("word", "n").collect())) == [("x", 2), ("y", 1)]
+
+
+def test_running_totals_with_rocksdb_state(spark, scratch):
+    from tessera.session import CLUSTER_DEFAULTS
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key)
+    spark.conf.set(key, CLUSTER_DEFAULTS[key])
+    try:
+        src, out, ckpt = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt"
+        os.makedirs(src)
+        for i, chunk in enumerate([["a b a"], ["b", "c  "]]):
+            write_batch(spark, src, f"b{i}", [(i, "f", t(i), s) for s in chunk], TEXT_LINE_SCHEMA)
+            drain(word_counts.start_running_totals(text_line_stream(spark, src, max_files_per_trigger=1),
+                                                   out, ckpt, DRAIN))
+    finally:
+        spark.conf.set(key, before)
+    got = {r.word: r.n for r in word_counts.read_latest_totals(spark, out, ["word"]).collect()}
+    assert got == {"a": 2, "b": 2, "c": 1}
