@@ -53,3 +53,15 @@ def lenient_number(text: Column | str) -> Column:
 def checked_increment(text: Column | str) -> Column:
     """Value plus one of a plain digit string that fits 32 bits, else null."""
     return (strict_int(text).cast("long") + F.lit(1)).cast("long")
+
+
+INT32_MIN, INT32_MAX = -(2**31), 2**31 - 1
+
+
+def checked_int32(value: Column | str, what: str = "value") -> Column:
+    """A 64-bit integer column as 32 bits; raises instead of wrapping when a
+    value does not fit (whatever the ANSI setting)."""
+    v = _col(value)
+    fits = v.between(F.lit(INT32_MIN), F.lit(INT32_MAX))
+    return F.when(v.isNull() | fits, v.cast("int")).otherwise(
+        F.raise_error(F.concat(F.lit(f"{what} does not fit 32 bits: "), v.cast("string"))))

@@ -8,6 +8,7 @@ A socket source is offered for interactive use only; it cannot replay.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TEXT_LINE_SCHEMA = T.StructType([
@@ -52,6 +53,8 @@ def page_log_stream(spark: SparkSession, folder: str, file_pattern: str | None =
 
 
 def socket_line_stream(spark: SparkSession, host: str, port: int) -> DataFrame:
-    """Lines from a TCP socket as column ``line`` (not replayable)."""
+    """Lines from a TCP socket as columns ``line`` and ``arrived_at`` (the
+    receive time), so the per-second counts apply; not replayable."""
     return (spark.readStream.format("socket").option("host", host).option("port", str(port))
-            .load().withColumnRenamed("value", "line"))
+            .option("includeTimestamp", "true").load()
+            .select(F.col("value").alias("line"), F.col("timestamp").alias("arrived_at")))

@@ -45,10 +45,14 @@ def per_second_batch_counts(lines: DataFrame, time_col: str = "arrived_at",
 
 
 def start_per_second_counts(lines: DataFrame, output: str, checkpoint: str,
-                            trigger: dict | None = None) -> StreamingQuery:
+                            trigger: dict | None = None, time_col: str = "arrived_at",
+                            line_col: str = "line") -> StreamingQuery:
     """Start counting tokens per arrival second into ``output``."""
+    def count(batch: DataFrame) -> DataFrame:
+        return per_second_batch_counts(batch, time_col, line_col)
+
     return (lines.writeStream
-            .foreachBatch(_epoch_writer(output, per_second_batch_counts))
+            .foreachBatch(_epoch_writer(output, count))
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or DEFAULT_TRIGGER)).start())
 

@@ -111,3 +111,9 @@ def test_rating_report_writes_every_report(spark, sf001, scratch):
     assert got["most_active_users"] == 3
     assert got["movie_popularity"] == read_table(spark, sf001, "ratings").join(
         read_table(spark, sf001, "movies").select("movie_id").distinct(), "movie_id").select("movie_id").distinct().count()
+
+
+def test_training_rejects_ids_beyond_32_bits(spark):
+    big = spark.createDataFrame([(2**31, 1, 4.0, 0)], "user_id long, movie_id long, rating double, rated_at long")
+    with pytest.raises(Exception, match="does not fit 32 bits"):
+        rec.training_rows(big).collect()
