@@ -26,11 +26,12 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank",
     ``order`` must be a total order (ties broken by a unique column) for the
     ranks to be well defined.
     """
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    numbered = (df.repartitionByRange(n_parts, *order)
-                .sortWithinPartitions(*order)
+    checkpoint_root(df.sparkSession)
+    # Without an explicit count, adaptive execution coalesces neighbouring
+    # ranges, which keeps the order of the partitions.
+    ranged = (df.repartitionByRange(partitions, *order) if partitions
+              else df.repartitionByRange(*order))
+    numbered = (ranged.sortWithinPartitions(*order)
                 .withColumn("_row_id", F.monotonically_increasing_id())
                 .checkpoint(eager=True))
     numbered = (numbered

@@ -47,6 +47,8 @@ def test_global_rank_over_many_partitions(spark):
     got = [(r.g, r.v) for r in sorted(ranked, key=lambda r: r["rank"])]
     assert got == want
     assert sorted(r["rank"] for r in ranked) == list(range(1, 5001))
+    adaptive = global_rank(df, [F.desc("g"), F.asc("v")]).collect()
+    assert [(r.g, r.v) for r in sorted(adaptive, key=lambda r: r["rank"])] == want
 
 
 def test_keyword_frequency_folds_case_not_space(spark):
