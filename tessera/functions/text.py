@@ -27,26 +27,24 @@ def space_tokens(line: Column | str) -> Column:
             .otherwise(F.split(trimmed, SPACE, -1)))
 
 
+def _without_spaces_length(line: Column) -> Column:
+    return F.length(F.replace(line, F.lit(SPACE), F.lit("")))
+
+
 def space_token_count(line: Column | str) -> Column:
-    """Number of tokens of ``line`` without building the token array."""
+    """Number of tokens of ``line`` without building the token array: one
+    more than the spaces left after removing trailing spaces."""
     line = _col(line)
-    trimmed = F.rtrim(line)
-    spaces = F.length(trimmed) - F.length(F.replace(trimmed, F.lit(SPACE), F.lit("")))
+    kept = F.length(F.rtrim(line))
     return (F.when(line == F.lit(""), F.lit(1))
-            .when(trimmed == F.lit(""), F.lit(0))
-            .otherwise(spaces + 1)).cast("long")
+            .when(kept == 0, F.lit(0))
+            .otherwise(kept - _without_spaces_length(line) + 1)).cast("long")
 
 
 def space_token_length_total(line: Column | str) -> Column:
-    """Sum of the code-point lengths of the tokens of ``line``.
-
-    The tokens of a line, rejoined by single spaces, spell the line without
-    its trailing spaces, so the total is that length minus the separators.
-    """
-    line = _col(line)
-    trimmed = F.rtrim(line)
-    n = space_token_count(line)
-    return F.when(n > 0, F.length(trimmed).cast("long") - (n - 1)).otherwise(F.lit(0).cast("long"))
+    """Sum of the code-point lengths of the tokens of ``line``: every
+    character that is not a space belongs to exactly one token."""
+    return _without_spaces_length(_col(line)).cast("long")
 
 
 def fold_case(text: Column | str) -> Column:
