@@ -128,3 +128,13 @@ def test_running_totals_with_rocksdb_state(spark, scratch):
         spark.conf.set(key, before)
     got = {r.word: r.n for r in word_counts.read_latest_totals(spark, out, ["word"]).collect()}
     assert got == {"a": 2, "b": 2, "c": 1}
+
+
+def test_replayed_batch_replaces_its_output(spark, scratch):
+    lines = spark.createDataFrame([(1, "f", t(0), "a a b")], TEXT_LINE_SCHEMA)
+    write = word_counts._epoch_writer(f"{scratch}/out", word_counts.per_second_batch_counts)
+    write(lines, 0)
+    write(lines, 0)  # the same epoch again, as after a failure before the commit
+    write(spark.createDataFrame([(2, "f", t(0, 5), "a")], TEXT_LINE_SCHEMA), 1)
+    got = {r.word: r.n for r in word_counts.read_per_second_counts(spark, f"{scratch}/out").collect()}
+    assert got == {"a": 3, "b": 1}
