@@ -1,6 +1,5 @@
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from tessera.functions.dates import previous_day, previous_day_text
 from tessera.functions.numbers import (checked_increment, is_plain_digits, lenient_number,
