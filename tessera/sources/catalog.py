@@ -8,8 +8,11 @@ metastore or Hive text format is needed.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.sources.delimited import convert_text, literal_separator
+
 
 def _quote(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
@@ -52,10 +55,6 @@ HIVE_NULL = "\\N"
 def read_hive_text(spark: SparkSession, path: str, schema: T.StructType,
                    sep: str = HIVE_FIELD_SEPARATOR) -> DataFrame:
     """Read delimited text leniently into ``schema`` (bad or missing fields null)."""
-    from pyspark.sql import functions as F
-
-    from tessera.sources.delimited import _convert, literal_separator
-
     parts = F.split(F.col("value"), literal_separator(sep), -1)
     lines = spark.read.text(path).select(parts.alias("_p"))
     cols = []
@@ -64,5 +63,5 @@ def read_hive_text(spark: SparkSession, path: str, schema: T.StructType,
         present = raw.isNotNull() & (raw != F.lit(HIVE_NULL))
         if not isinstance(f.dataType, T.StringType):
             present = present & (raw != F.lit(""))
-        cols.append(F.when(present, _convert(raw, f.dataType)).alias(f.name))
+        cols.append(F.when(present, convert_text(raw, f.dataType)).alias(f.name))
     return lines.select(*cols)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.sources.delimited import _convert
+from tessera.sources.delimited import convert_text
 
 # Spark reads an unquoted empty field as this marker's null; it never occurs
 # in real text, so a quoted empty field stays an empty string.
@@ -45,7 +45,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool
     checks, values = [], []
     for f in schema.fields:
         text = F.col(f.name)
-        value = F.when(text != F.lit(""), _convert(text, f.dataType)) if not isinstance(
+        value = F.when(text != F.lit(""), convert_text(text, f.dataType)) if not isinstance(
             f.dataType, T.StringType) else text
         ok = text.isNull() | value.isNotNull() if f.nullable else value.isNotNull()
         checks.append(F.coalesce(ok, F.lit(False)))

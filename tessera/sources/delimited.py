@@ -34,7 +34,7 @@ def literal_separator(sep: str) -> str:
     return r"\Q" + sep + r"\E"
 
 
-def _convert(raw: Column, dtype: T.DataType) -> Column:
+def convert_text(raw: Column, dtype: T.DataType) -> Column:
     """Typed value of a non-empty raw field, null when it does not convert."""
     if isinstance(dtype, T.StringType):
         return raw
@@ -49,7 +49,12 @@ def _convert(raw: Column, dtype: T.DataType) -> Column:
     return raw.try_cast(dtype)
 
 
-def _parse(lines: DataFrame, schema: T.StructType, sep: str, text_col: str):
+def parse_fields(lines: DataFrame, schema: T.StructType, sep: str, text_col: str):
+    """Split and convert ``lines`` by ``schema``.
+
+    Returns the split lines (columns ``_line`` and ``_parts``), the typed
+    field columns to select from them, and the well-formed condition.
+    """
     parts = F.split(F.col(text_col), literal_separator(sep), -1)
     # Splitting through a one-row generator evaluates the split once per line:
     # filters on the fields cannot be pushed below a generator and re-split.
@@ -58,7 +63,7 @@ def _parse(lines: DataFrame, schema: T.StructType, sep: str, text_col: str):
     fields, checks = [], [F.size("_parts") == F.lit(len(schema.fields))]
     for i, field in enumerate(schema.fields):
         raw = F.get(F.col("_parts"), i)
-        value = F.when(raw != F.lit(""), _convert(raw, field.dataType))
+        value = F.when(raw != F.lit(""), convert_text(raw, field.dataType))
         fields.append(value.alias(field.name))
         ok = (raw == F.lit("")) if field.nullable else F.lit(False)
         checks.append(F.coalesce(ok | value.isNotNull(), F.lit(False)))
@@ -71,7 +76,7 @@ def _parse(lines: DataFrame, schema: T.StructType, sep: str, text_col: str):
 def parse_delimited(lines: DataFrame, schema: T.StructType, sep: str,
                     text_col: str = "value") -> DataFrame:
     """Typed rows of ``lines``; any malformed line raises an error."""
-    parsed, fields, good = _parse(lines, schema, sep, text_col)
+    parsed, fields, good = parse_fields(lines, schema, sep, text_col)
     guard = F.when(good, F.lit(True)).otherwise(
         F.raise_error(F.concat(F.lit("malformed delimited line: "), F.col("_line"))))
     return parsed.filter(guard).select(*fields)
@@ -80,7 +85,7 @@ def parse_delimited(lines: DataFrame, schema: T.StructType, sep: str,
 def split_delimited(lines: DataFrame, schema: T.StructType, sep: str,
                     text_col: str = "value") -> tuple[DataFrame, DataFrame]:
     """(well-formed typed rows, malformed lines as column ``line``)."""
-    parsed, fields, good = _parse(lines, schema, sep, text_col)
+    parsed, fields, good = parse_fields(lines, schema, sep, text_col)
     flagged = parsed.withColumn("_good", good)
     rows = flagged.filter(F.col("_good")).select(*fields)
     rejects = flagged.filter(~F.col("_good")).select(F.col("_line").alias("line"))

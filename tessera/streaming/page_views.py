@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tessera.streaming.word_counts import DEFAULT_TRIGGER, _epoch_writer, read_latest_totals
+from tessera.streaming.word_counts import DEFAULT_TRIGGER, epoch_writer, read_latest_totals
 
 MILLIS_PER_DAY = 86_400_000
 
@@ -41,7 +41,7 @@ def start_page_view_counts(logs: DataFrame, output: str, checkpoint: str,
                            trigger: dict | None = None, watermark: str | None = None) -> StreamingQuery:
     """Start counting page views; updated counts go to ``output``."""
     return (page_view_counts(logs, watermark).writeStream.outputMode("update")
-            .foreachBatch(_epoch_writer(output, lambda b: b))
+            .foreachBatch(epoch_writer(output, lambda b: b))
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or DEFAULT_TRIGGER)).start())
 
@@ -54,11 +54,11 @@ def stream_page_views_from_tables(spark: SparkSession, folder: str) -> DataFrame
     """Drain the page log table as a stream and return the final counts."""
     from tessera.session import scratch_path
     from tessera.streaming.sources import page_log_stream
-    from tessera.streaming.word_counts import _drain
+    from tessera.streaming.word_counts import drain_query
 
     out, ckpt = scratch_path(spark, "page-views-out"), scratch_path(spark, "page-views-ckpt")
     logs = page_log_stream(spark, folder, "page_logs.parquet")
-    _drain(start_page_view_counts(logs, out, ckpt, {"availableNow": True}))
+    drain_query(start_page_view_counts(logs, out, ckpt, {"availableNow": True}))
     return read_page_view_counts(spark, out)
 
 

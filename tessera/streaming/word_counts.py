@@ -28,7 +28,9 @@ from tessera.functions.text import space_tokens
 DEFAULT_TRIGGER = {"processingTime": "1 second"}
 
 
-def _epoch_writer(output: str, transform: Callable[[DataFrame], DataFrame]):
+def epoch_writer(output: str, transform: Callable[[DataFrame], DataFrame]):
+    """A ``foreachBatch`` function writing ``transform(batch)`` to
+    ``<output>/epoch=<id>``; a replayed epoch replaces its own folder."""
     base = output.rstrip("/")
 
     def write(batch: DataFrame, epoch_id: int) -> None:
@@ -52,7 +54,7 @@ def start_per_second_counts(lines: DataFrame, output: str, checkpoint: str,
         return per_second_batch_counts(batch, time_col, line_col)
 
     return (lines.writeStream
-            .foreachBatch(_epoch_writer(output, count))
+            .foreachBatch(epoch_writer(output, count))
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or DEFAULT_TRIGGER)).start())
 
@@ -69,7 +71,7 @@ def start_running_totals(lines: DataFrame, output: str, checkpoint: str,
     totals = (lines.select(F.explode(space_tokens(line_col)).alias("word"))
               .groupBy("word").agg(F.count(F.lit(1)).alias("n")))
     return (totals.writeStream.outputMode("update")
-            .foreachBatch(_epoch_writer(output, lambda b: b))
+            .foreachBatch(epoch_writer(output, lambda b: b))
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or DEFAULT_TRIGGER)).start())
 
@@ -108,7 +110,9 @@ def start_batch_preview(lines: DataFrame, checkpoint: str, n: int = 10,
 # These drain the table as a stream (``availableNow``) into a fresh folder
 # under the session's checkpoint directory and return the final result.
 
-def _drain(query: StreamingQuery) -> None:
+def drain_query(query: StreamingQuery) -> None:
+    """Wait for a query (e.g. one started with ``availableNow``) to stop and
+    re-raise its failure, if any."""
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -120,7 +124,7 @@ def stream_word_count_from_tables(spark: SparkSession, folder: str) -> DataFrame
 
     out, ckpt = scratch_path(spark, "word-count-out"), scratch_path(spark, "word-count-ckpt")
     lines = text_line_stream(spark, folder, "text_lines.parquet")
-    _drain(start_per_second_counts(lines, out, ckpt, {"availableNow": True}))
+    drain_query(start_per_second_counts(lines, out, ckpt, {"availableNow": True}))
     return read_per_second_counts(spark, out)
 
 
@@ -130,7 +134,7 @@ def stream_word_totals_from_tables(spark: SparkSession, folder: str) -> DataFram
 
     out, ckpt = scratch_path(spark, "word-totals-out"), scratch_path(spark, "word-totals-ckpt")
     lines = text_line_stream(spark, folder, "text_lines.parquet")
-    _drain(start_running_totals(lines, out, ckpt, {"availableNow": True}))
+    drain_query(start_running_totals(lines, out, ckpt, {"availableNow": True}))
     return read_latest_totals(spark, out, ["word"])
 
 
@@ -140,7 +144,7 @@ def stream_batch_preview_from_tables(spark: SparkSession, folder: str) -> DataFr
 
     out, ckpt = scratch_path(spark, "preview-out"), scratch_path(spark, "preview-ckpt")
     lines = text_line_stream(spark, folder, "text_lines.parquet")
-    _drain(start_batch_preview(lines, ckpt, 10, {"availableNow": True}, record_to=out))
+    drain_query(start_batch_preview(lines, ckpt, 10, {"availableNow": True}, record_to=out))
     return spark.read.parquet(out).select("epoch", "word", "n")
 
 

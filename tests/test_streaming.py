@@ -132,7 +132,7 @@ def test_running_totals_with_rocksdb_state(spark, scratch):
 
 def test_replayed_batch_replaces_its_output(spark, scratch):
     lines = spark.createDataFrame([(1, "f", t(0), "a a b")], TEXT_LINE_SCHEMA)
-    write = word_counts._epoch_writer(f"{scratch}/out", word_counts.per_second_batch_counts)
+    write = word_counts.epoch_writer(f"{scratch}/out", word_counts.per_second_batch_counts)
     write(lines, 0)
     write(lines, 0)  # the same epoch again, as after a failure before the commit
     write(spark.createDataFrame([(2, "f", t(0, 5), "a")], TEXT_LINE_SCHEMA), 1)
