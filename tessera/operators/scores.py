@@ -32,21 +32,36 @@ def strict_high_scores(scores: DataFrame, over: int = 90) -> DataFrame:
             .filter(F.col("score") > F.lit(over)))
 
 
-def high_scorer_profiles(scores: DataFrame, people: DataFrame, over: int = 90) -> DataFrame:
+# Most output rows one task expands from a single (name, score, age) pairing.
+PAIRS_PER_CHUNK = 1_000_000
+
+
+def high_scorer_profiles(scores: DataFrame, people: DataFrame, over: int = 90,
+                         pairs_per_chunk: int = PAIRS_PER_CHUNK) -> DataFrame:
     """Strict high scorers paired with every person of exactly the same name.
 
     Names repeat a lot, so both sides are first reduced to distinct
     (name, value) with a multiplicity; the join then moves one row per
-    distinct combination and the pairs are expanded locally afterwards.
+    distinct combination.  Each combination stands for ``ns * np`` output
+    rows; it is cut into chunks of at most ``pairs_per_chunk`` rows which
+    are spread over tasks before being expanded, so a very common name does
+    not leave all of its output to one task.
     """
     passed = (strict_high_scores(scores, over).filter(F.col("name").isNotNull())
               .groupBy("name", "score").agg(F.count(F.lit(1)).alias("ns")))
     ages = (people.filter(F.col("name").isNotNull())
             .groupBy("name", "age").agg(F.count(F.lit(1)).alias("np")))
-    pairs = passed.join(ages, "name")
-    return (pairs.select("name", "age", F.col("score").cast("long").alias("score"),
-                         F.explode(F.sequence(F.lit(1), (F.col("ns") * F.col("np")).cast("int")))
-                         .alias("_copy"))
+    combos = passed.join(ages, "name").select("name", "age", "score",
+                                              (F.col("ns") * F.col("np")).alias("m"))
+    size = F.lit(pairs_per_chunk).cast("long")
+    chunks = combos.select(
+        "name", "age", "score", "m",
+        F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("m") - 1) / size).cast("long")))
+        .alias("chunk"))
+    spread = chunks.repartition("name", "age", "score", "chunk")
+    rows_in_chunk = F.least(size, F.col("m") - F.col("chunk") * size)
+    return (spread.select("name", "age", F.col("score").cast("long").alias("score"),
+                          F.explode(F.sequence(F.lit(1).cast("long"), rows_in_chunk)).alias("_copy"))
             .drop("_copy"))
 
 
