@@ -74,22 +74,26 @@ class RecommenderJob:
 
 
 def run_recommender(spark: SparkSession, colon_ratings_path: str, movies: DataFrame,
-                    user: int = 384, seed: int = 42) -> tuple[RecommenderJob, DataFrame]:
-    """Run the whole job; log the reports and return the all-user lists.
-
-    The parsed rating lines are persisted while the reports read them and
-    released afterwards; the returned lists depend only on the model.
+                    out_dir: str, user: int = 384, seed: int = 42) -> tuple[RecommenderJob, DataFrame]:
+    """Run the whole job and return the all-user lists.
+
+    The training row count and error are logged; the user's rated titles and
+    top titles are written as JSON Lines under ``out_dir/user_history`` and
+    ``out_dir/user_top_titles`` (one user's history can be large, so it is
+    not pulled to the driver).  The parsed rating lines are persisted while
+    these outputs are produced and released afterwards; the returned lists
+    depend only on the model.
     """
+    base = out_dir.rstrip("/")
     ratings = read_colon_ratings(spark, colon_ratings_path).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         job = RecommenderJob(ratings, movies, rec.FactorSettings(seed=seed))
         log.info("training rows: %d", job.training.count())
         mse = job.training_mse().first()
         log.info("training mean squared error: %s", mse["mse"] if mse else None)
-        log.info("titles rated by user %d: %s", user,
-                 [r["title"] for r in job.user_history(user).toLocalIterator()])
-        log.info("top titles for user %d: %s", user,
-                 [r["title"] for r in job.recommend_user(user, 20).toLocalIterator()])
+        job.user_history(user).write.mode("overwrite").json(f"{base}/user_history")
+        job.recommend_user(user, 20).write.mode("overwrite").json(f"{base}/user_top_titles")
+        log.info("titles of user %d written under %s", user, base)
         recommendations = job.recommend_all(10)
     finally:
         ratings.unpersist()

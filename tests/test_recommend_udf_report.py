@@ -117,3 +117,20 @@ def test_training_rejects_ids_beyond_32_bits(spark):
     big = spark.createDataFrame([(2**31, 1, 4.0, 0)], "user_id long, movie_id long, rating double, rated_at long")
     with pytest.raises(Exception, match="does not fit 32 bits"):
         rec.training_rows(big).collect()
+
+
+def test_whole_recommender_job_writes_reports(spark, sf001, scratch):
+    from tessera.plans.recommender import run_recommender
+    lines = read_table(spark, sf001, "ratings").select(F.concat_ws(
+        "::", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in
+                ("user_id", "movie_id", "rating", "rated_at")]).alias("value"))
+    lines.write.text(f"{scratch}/lines")
+    job, recs = run_recommender(spark, f"{scratch}/lines", read_table(spark, sf001, "movies"),
+                                f"{scratch}/out", user=384, seed=5)
+    users = job.ratings.filter(F.col("rating").isNotNull()).select("user_id").distinct().count()
+    assert recs.count() == users
+    history = spark.read.json(f"{scratch}/out/user_history")
+    want = read_table(spark, sf001, "ratings").filter("user_id = 384").count()
+    assert history.count() == want
+    top = spark.read.json(f"{scratch}/out/user_top_titles")
+    assert top.count() == (20 if want else 0)
