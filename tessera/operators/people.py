@@ -120,7 +120,7 @@ def seeded_age_fold_from_tables(spark: SparkSession, folder: str, seed: int = 1,
     return seeded_age_fold(_people(spark, folder), seed, buckets)
 
 
-# --- reference SQL (DuckDB dialect) ------------------------------------------
+# --- SQL stating each result, checked in DuckDB by the tests ---------------
 
 CORRECTED_HEIGHT_SQL_EXPR = """
 CASE WHEN (CASE WHEN height < 50 THEN height + 50 ELSE height END) < 100 AND gender = 'M'

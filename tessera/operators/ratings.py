@@ -347,7 +347,7 @@ def rendered_rating_rows_from_tables(spark: SparkSession, folder: str) -> DataFr
     return rendered_rating_rows(r)
 
 
-# --- reference SQL (DuckDB dialect) for the exact reports --------------------
+# --- SQL stating each exact report, checked in DuckDB by the tests ---------
 
 USER_RATINGS_SQL = """
 SELECT user_id, movie_id, rating, rated_at FROM ratings WHERE user_id = 338

@@ -94,7 +94,7 @@ def score_rows_per_name_from_tables(spark: SparkSession, folder: str) -> DataFra
     return score_rows_per_name(read_table(spark, folder, "scores"))
 
 
-# --- reference SQL (DuckDB dialect) ------------------------------------------
+# --- SQL stating each result, checked in DuckDB by the tests ---------------
 
 HIGH_SCORER_NAMES_LENIENT_SQL = r"""
 SELECT name FROM scores

@@ -110,7 +110,7 @@ def approx_distinct_words_from_tables(spark: SparkSession, folder: str) -> DataF
     return approx_distinct_words(_lines(spark, folder))
 
 
-# --- reference SQL (DuckDB dialect) ------------------------------------------
+# --- SQL stating each result, checked in DuckDB by the tests ---------------
 # Tokens in DuckDB: a zero-length line is [''], an all-space line [], else the
 # right-trimmed line split at every space.
 

@@ -60,7 +60,7 @@ def csv_export_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     return read_movies_csv(spark, out)
 
 
-# --- reference SQL (DuckDB dialect) ------------------------------------------
+# --- SQL stating each result, checked in DuckDB by the tests ---------------
 
 PARQUET_NAME_EXPORT_SQL = "SELECT name FROM people"
 

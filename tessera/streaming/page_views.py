@@ -62,7 +62,7 @@ def stream_page_views_from_tables(spark: SparkSession, folder: str) -> DataFrame
     return read_page_view_counts(spark, out)
 
 
-# --- reference SQL (DuckDB dialect) ------------------------------------------
+# --- SQL stating each result, checked in DuckDB by the tests ---------------
 
 STREAM_PAGE_VIEWS_SQL = """
 SELECT DATE '1970-01-01' + CAST(floor(ts / 86400000) AS INTEGER) AS event_date, page_id,

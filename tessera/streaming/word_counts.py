@@ -148,7 +148,7 @@ def stream_batch_preview_from_tables(spark: SparkSession, folder: str) -> DataFr
     return spark.read.parquet(out).select("epoch", "word", "n")
 
 
-# --- reference SQL (DuckDB dialect) ------------------------------------------
+# --- SQL stating each result, checked in DuckDB by the tests ---------------
 
 STREAM_WORD_COUNT_SQL = """
 SELECT CAST(date_trunc('second', arrived_at AT TIME ZONE 'UTC') AS TIMESTAMP) AS batch_start,

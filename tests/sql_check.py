@@ -1,4 +1,4 @@
-"""Run reference SQL in DuckDB over a table folder and compare multisets."""
+"""Run the SQL that states a result in DuckDB over a table folder and compare multisets."""
 
 import math
 import os

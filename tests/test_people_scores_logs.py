@@ -7,7 +7,7 @@ from tessera.operators import logs as L
 from tessera.operators import people as P
 from tessera.operators import scores as S
 from tessera.operators.aggregates import aggregate_by_key, row_count_aggregator
-from tests.oracle import assert_same_rows
+from tests.sql_check import assert_same_rows
 
 
 @pytest.fixture(scope="module")
@@ -112,7 +112,7 @@ def test_custom_count_counts_nulls_and_ignores_partitioning(spark):
     (L.daily_channel_activity_from_tables, L.DAILY_CHANNEL_ACTIVITY_SQL),
     (L.daily_unique_visitors_from_tables, L.DAILY_UNIQUE_VISITORS_SQL),
 ])
-def test_reports_match_reference_sql(spark, request, folder_fixture, fn, sql):
+def test_reports_match_sql(spark, request, folder_fixture, fn, sql):
     folder = request.getfixturevalue(folder_fixture)
     assert_same_rows(fn(spark, folder), folder, sql)
 

@@ -47,7 +47,7 @@ def test_tokens_match_jvm_split(spark, lines):
 
 @FAST
 @given(st.lists(SCORE, min_size=1, max_size=30))
-def test_number_rules_match_reference(spark, texts):
+def test_number_rules_match_plain_python(spark, texts):
     df = spark.createDataFrame([(s,) for s in texts], "s string")
     rows = df.select(strict_int("s").alias("a"), lenient_number("s").alias("b")).collect()
     for s, r in zip(texts, rows):

@@ -10,7 +10,7 @@ from tessera.plans.rating_report import run_rating_report
 from tessera.plans.recommender import RecommenderJob
 from tessera.tables import read_table, table_path
 from tessera.operators.text import LINE_TOKENS_SQL
-from tests.oracle import assert_same_rows
+from tests.sql_check import assert_same_rows
 
 
 @pytest.fixture(scope="module")

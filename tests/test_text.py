@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import text as X
 from tessera.operators.ranking import global_rank
-from tests.oracle import assert_same_rows
+from tests.sql_check import assert_same_rows
 
 # Odd lines: empty, all spaces, doubled and trailing spaces, tabs, upper case,
 # and the same accented word in composed and decomposed form.
@@ -111,6 +111,6 @@ def test_approx_distinct_words_counts_the_empty_token(spark):
     (X.line_tokens_from_tables, X.LINE_TOKENS_SQL),
     (X.word_step_count_from_tables, X.WORD_STEP_COUNT_SQL),
 ])
-def test_text_reports_match_reference_sql(spark, request, folder_fixture, fn, sql):
+def test_text_reports_match_sql(spark, request, folder_fixture, fn, sql):
     folder = request.getfixturevalue(folder_fixture)
     assert_same_rows(fn(spark, folder), folder, sql)
