@@ -8,4 +8,13 @@ expressions in ``tessera.functions``, per-domain queries in
 Structured Streaming jobs in ``tessera.streaming``.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Functions that run in Python workers (pandas folds, caller mappings,
+# per-partition callbacks) are shipped with their code, so executors need
+# no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["functions", "operators", "plans", "sources", "streaming"]

@@ -23,6 +23,7 @@ from dataclasses import dataclass
 import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pandas.core.groupby import SeriesGroupBy
 
@@ -52,7 +53,8 @@ def _grouped(pdf: pd.DataFrame, keys: list[str], col: str,
              step: Callable[[SeriesGroupBy], pd.Series], out: str) -> pd.DataFrame:
     result = step(pdf.groupby(keys, dropna=False, sort=False)[col]).rename(out).reset_index()
     for k in keys:
-        if result[k].dtype == object:
+        if pdf[k].dtype == object:
+            # a null key comes back as NaN, and an all-null key column as floats
             result[k] = result[k].astype(object).where(result[k].notna(), None)
     return result
 
@@ -61,11 +63,16 @@ def aggregate_by_key(df: DataFrame, keys: Sequence[str], value: str, agg: Aggreg
                      result_name: str = "value", fan_in: int = 64) -> DataFrame:
     """Apply ``agg`` to ``value`` per group of ``keys`` (null keys form a group)."""
     keys = list(keys)
+    original = {k: df.schema[k].dataType for k in keys}
+    # Integer keys travel as text: pandas would turn a nullable 64-bit column
+    # into floats and lose precision above 2**53.
+    as_text = [k for k, t in original.items() if isinstance(t, T.IntegralType)]
+    df = df.select(*[F.col(c).cast("string").alias(c) if c in as_text else F.col(c)
+                     for c in [*keys, value]])
     key_fields = [T.StructField(f.name, f.dataType, True) for f in (df.schema[k] for k in keys)]
     partial_schema = T.StructType(key_fields + [T.StructField("_salt", T.IntegerType(), False),
                                                 T.StructField("_buf", agg.buffer_type, True)])
     result_schema = T.StructType(key_fields + [T.StructField(result_name, agg.result_type, True)])
-    empty_partial = pd.DataFrame(columns=keys + ["_salt", "_buf"])
 
     def fold_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         parts = [_grouped(pdf, keys, value, agg.update, "_buf") for pdf in batches if len(pdf)]
@@ -80,8 +87,6 @@ def aggregate_by_key(df: DataFrame, keys: Sequence[str], value: str, agg: Aggreg
         if frames:
             yield _grouped(pd.concat(frames, ignore_index=True), keys + ["_salt"], "_buf",
                            agg.merge, "_buf")[keys + ["_salt", "_buf"]]
-        else:
-            yield empty_partial
 
     def merge_final(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         frames = [pdf for pdf in batches if len(pdf)]
@@ -91,9 +96,11 @@ def aggregate_by_key(df: DataFrame, keys: Sequence[str], value: str, agg: Aggreg
         merged[result_name] = agg.finish(merged["_buf"])
         yield merged[keys + [result_name]]
 
-    partials = df.select(*keys, value).mapInPandas(fold_partition, partial_schema)
+    partials = df.mapInPandas(fold_partition, partial_schema)
     salted = partials.repartition(*keys, "_salt").mapInPandas(merge_salted, partial_schema)
-    return salted.repartition(*keys).mapInPandas(merge_final, result_schema)
+    result = salted.repartition(*keys).mapInPandas(merge_final, result_schema)
+    return result.select(*[F.col(k).cast(original[k]).alias(k) if k in as_text else F.col(k)
+                           for k in keys], result_name)
 
 
 def count_rows_per_key(df: DataFrame, key: str, value: str) -> DataFrame:

@@ -155,3 +155,10 @@ def test_profile_chunks_expand_to_exact_pair_counts(spark):
     got = S.high_scorer_profiles(scores, people, 90, pairs_per_chunk=4)
     counts = {(r.name, r.age): r["count"] for r in got.groupBy("name", "age").count().collect()}
     assert counts == {("Ann", 30): 35, ("Ann", None): 7, ("Bo", 20): 1}
+
+
+def test_custom_count_keeps_large_integer_keys_exact(spark):
+    big = 2**62 + 1
+    df = spark.createDataFrame([(big, "a"), (big, None), (big + 2, "b"), (None, "c")], "k long, v string")
+    got = {r.k: r.value for r in aggregate_by_key(df, ["k"], "v", row_count_aggregator()).collect()}
+    assert got == {big: 2, big + 2: 1, None: 1}
