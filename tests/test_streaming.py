@@ -138,3 +138,21 @@ def test_replayed_batch_replaces_its_output(spark, scratch):
     write(spark.createDataFrame([(2, "f", t(0, 5), "a")], TEXT_LINE_SCHEMA), 1)
     got = {r.word: r.n for r in word_counts.read_per_second_counts(spark, f"{scratch}/out").collect()}
     assert got == {"a": 3, "b": 1}
+
+
+def test_page_views_with_watermark_keep_rows_within_lateness(spark, scratch):
+    src, out, ckpt = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt"
+    os.makedirs(src)
+    day = 86_400_000
+    base = int(dt.datetime(2026, 12, 10, tzinfo=dt.timezone.utc).timestamp() * 1000)
+    d = dt.date
+    write_batch(spark, src, "b0", [(d(2026, 12, 10), base + 5, 1, 7, "search", "View"),
+                                   (d(2026, 12, 10), base + 6, 1, 8, "search", "View")], PAGE_LOG_SCHEMA)
+    drain(page_views.start_page_view_counts(page_log_stream(spark, src, max_files_per_trigger=1),
+                                            out, ckpt, DRAIN, watermark="3 days"))
+    write_batch(spark, src, "b1", [(d(2026, 12, 11), base - day, 2, 7, "email", "View"),
+                                   (d(2026, 12, 11), base + 7, 3, 7, "email", "View")], PAGE_LOG_SCHEMA)
+    drain(page_views.start_page_view_counts(page_log_stream(spark, src, max_files_per_trigger=1),
+                                            out, ckpt, DRAIN, watermark="3 days"))
+    got = sorted(map(tuple, page_views.read_page_view_counts(spark, out).collect()))
+    assert got == [(d(2026, 12, 9), 7, 1), (d(2026, 12, 10), 7, 2), (d(2026, 12, 10), 8, 1)]
