@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import ratings as R
+from tessera.sources.csv import MOVIES_SCHEMA, RATINGS_CSV_SCHEMA, USERS_CSV_SCHEMA, read_csv
 
 
 def save_user_rated_titles(ratings: DataFrame, movies: DataFrame, path: str,
@@ -49,17 +50,32 @@ def rating_reports(ratings: DataFrame, movies: DataFrame, users: DataFrame, user
     }
 
 
+def read_rating_inputs(spark: SparkSession, ratings_path: str, movies_path: str, users_path: str,
+                       input_format: str = "parquet") -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The ratings, movies and users files as DataFrames.
+
+    ``parquet`` files describe themselves; ``csv`` files have a header line
+    and are read strictly against declared schemas (a bad number fails).
+    """
+    if input_format == "parquet":
+        return tuple(spark.read.parquet(p) for p in (ratings_path, movies_path, users_path))
+    if input_format == "csv":
+        return (read_csv(spark, ratings_path, RATINGS_CSV_SCHEMA),
+                read_csv(spark, movies_path, MOVIES_SCHEMA),
+                read_csv(spark, users_path, USERS_CSV_SCHEMA))
+    raise ValueError(f"unsupported input format {input_format!r}")
+
+
 def run_rating_report(spark: SparkSession, ratings_path: str, movies_path: str, users_path: str,
                       out_dir: str, user: int = 338, movie: int = 1, k: int = 3,
-                      lo: int = 25, hi: int = 30) -> DataFrame:
-    """Read the three Parquet files, write all reports, return (report, rows).
+                      lo: int = 25, hi: int = 30, input_format: str = "parquet") -> DataFrame:
+    """Read the three files, write all reports, return (report, rows).
 
     The two shared aggregates (one row per movie, one per user) are
     persisted while the reports are written and released afterwards.
     """
-    ratings = spark.read.parquet(ratings_path)
-    movies = spark.read.parquet(movies_path)
-    users = spark.read.parquet(users_path)
+    ratings, movies, users = read_rating_inputs(spark, ratings_path, movies_path, users_path,
+                                                input_format)
     by_movie = R.rating_counts(ratings, "movie_id").persist(StorageLevel.MEMORY_AND_DISK)
     by_user = R.user_rating_totals(ratings).persist(StorageLevel.MEMORY_AND_DISK)
     base = out_dir.rstrip("/")

@@ -104,3 +104,19 @@ def read_movies_csv(spark: SparkSession, path: str) -> DataFrame:
 def read_people_csv(spark: SparkSession, path: str, schema: T.StructType = PEOPLE_CSV_SCHEMA) -> DataFrame:
     """Headerless ``person_id,name,age`` records with a caller-given schema."""
     return read_csv(spark, path, schema, header=False)
+
+
+RATINGS_CSV_SCHEMA = T.StructType([
+    T.StructField("user_id", T.LongType(), False),
+    T.StructField("movie_id", T.LongType(), False),
+    T.StructField("rating", T.DoubleType(), True),
+    T.StructField("rated_at", T.LongType(), False),
+])
+
+USERS_CSV_SCHEMA = T.StructType([
+    T.StructField("user_id", T.LongType(), False),
+    T.StructField("age", T.IntegerType(), True),
+    T.StructField("gender", T.StringType(), True),
+    T.StructField("occupation", T.StringType(), True),
+    T.StructField("zip_code", T.StringType(), True),
+])

@@ -134,3 +134,20 @@ def test_whole_recommender_job_writes_reports(spark, sf001, scratch):
     assert history.count() == want
     top = spark.read.json(f"{scratch}/out/user_top_titles")
     assert top.count() == (20 if want else 0)
+
+
+def test_rating_report_reads_csv_like_parquet(spark, odd, scratch):
+    from tessera.sources.csv import write_csv
+    paths = {}
+    for t in ("ratings", "movies", "users"):
+        paths[t] = f"{scratch}/{t}_csv"
+        write_csv(read_table(spark, odd, t), paths[t])
+    from_csv = run_rating_report(spark, paths["ratings"], paths["movies"], paths["users"],
+                                 f"{scratch}/csv_reports", input_format="csv")
+    from_parquet = run_rating_report(spark, table_path(odd, "ratings"), table_path(odd, "movies"),
+                                     table_path(odd, "users"), f"{scratch}/pq_reports")
+    assert sorted(map(tuple, from_csv.collect())) == sorted(map(tuple, from_parquet.collect()))
+    for name in ("movie_popularity", "avg_rating_by_age", "user_rated_titles"):
+        a = spark.read.json(f"{scratch}/csv_reports/{name}").collect()
+        b = spark.read.json(f"{scratch}/pq_reports/{name}").collect()
+        assert sorted(map(tuple, a), key=str) == sorted(map(tuple, b), key=str)
