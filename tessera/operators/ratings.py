@@ -103,7 +103,11 @@ def top_movies_with_ties(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     The maximum is taken over all counted ids before the catalog lookup, so a
     winning id missing from the catalog yields no row.
     """
-    return ties_from_counts(rating_counts(ratings, "movie_id"), movies)
+    # movie_id is never null in ratings; saying so keeps both uses of the
+    # counts identical (the join would otherwise add the filter to one side
+    # only), so Spark shuffles the ratings once and reuses the exchange.
+    known = ratings.filter(F.col("movie_id").isNotNull())
+    return ties_from_counts(rating_counts(known, "movie_id"), movies)
 
 
 def ties_from_counts(counts: DataFrame, movies: DataFrame) -> DataFrame:
@@ -160,12 +164,20 @@ def user_rated_titles(ratings: DataFrame, movies: DataFrame, user: int = 338) ->
 
 
 def user_history_titles(ratings: DataFrame, movies: DataFrame, user: int = 384) -> DataFrame:
-    """Titles of one user's rated movies; unknown ids keep an empty title."""
-    mine = ratings.filter(F.col("user_id") == F.lit(user)).select("movie_id")
-    needed = movies.join(mine.distinct(), "movie_id", "left_semi")
-    titles = _catalog_titles(needed)
-    return (mine.join(titles, "movie_id", "left")
-            .select("movie_id", F.coalesce(F.col("title"), F.lit("")).alias("title")))
+    """Titles of one user's rated movies; unknown ids keep an empty title.
+
+    The user's rows are counted per movie, joined to the catalog rows of
+    those ids, reduced to the greatest title per id (the join already
+    partitions by id, so this needs no further shuffle), and each id is
+    repeated as often as it was rated.  The ratings are scanned once.
+    """
+    mine = (ratings.filter(F.col("user_id") == F.lit(user))
+            .groupBy("movie_id").agg(F.count(F.lit(1)).alias("c")))
+    titled = (mine.join(movies.select("movie_id", "title"), "movie_id", "left")
+              .groupBy("movie_id", "c").agg(F.max("title").alias("title")))
+    return (titled.select("movie_id", F.coalesce(F.col("title"), F.lit("")).alias("title"),
+                          F.explode(F.array_repeat(F.lit(0), F.col("c").cast("int"))).alias("_copy"))
+            .drop("_copy"))
 
 
 # --- per-movie and per-pair summaries ----------------------------------------
