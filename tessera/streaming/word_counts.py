@@ -12,7 +12,9 @@
   micro-batch on the driver.
 
 All queries keep progress in ``checkpoint``; restarting with the same
-checkpoint resumes after the last committed batch.
+checkpoint resumes after the last committed batch.  Each micro-batch writes
+one epoch folder; :func:`compact_snapshot` writes the current results as a
+single snapshot for readers.
 """
 
 from __future__ import annotations
@@ -25,7 +27,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tessera.functions.text import space_tokens
 
-DEFAULT_TRIGGER = {"processingTime": "1 second"}
+# Counts are keyed by arrival second (or event day), not by micro-batch, so
+# the trigger interval changes only latency and the number of epoch folders
+# (one per micro-batch): a one-minute trigger writes 1,440 a day, a
+# one-second trigger 86,400.  Pass {"processingTime": "1 second"} for
+# second-level latency.
+DEFAULT_TRIGGER = {"processingTime": "1 minute"}
 
 
 def epoch_writer(output: str, transform: Callable[[DataFrame], DataFrame]):
@@ -82,6 +89,14 @@ def read_latest_totals(spark: SparkSession, output: str, keys: list[str]) -> Dat
     return written.groupBy(*keys).agg(F.max_by("n", "epoch").cast("long").alias("n"))
 
 
+def compact_snapshot(counts: DataFrame, into: str) -> DataFrame:
+    """Write the current final counts (e.g. from :func:`read_per_second_counts`
+    or :func:`read_latest_totals`) as one Parquet snapshot at ``into`` and
+    return it read back; readers of the snapshot no longer list every epoch."""
+    counts.write.mode("errorifexists").parquet(into)
+    return counts.sparkSession.read.parquet(into)
+
+
 def top_batch_words(batch: DataFrame, n: int = 10, line_col: str = "line") -> DataFrame:
     """The ``n`` most frequent tokens of one batch (ties by token)."""
     counts = (batch.select(F.explode(space_tokens(line_col)).alias("word"))

@@ -156,3 +156,12 @@ def test_page_views_with_watermark_keep_rows_within_lateness(spark, scratch):
                                             out, ckpt, DRAIN, watermark="3 days"))
     got = sorted(map(tuple, page_views.read_page_view_counts(spark, out).collect()))
     assert got == [(d(2026, 12, 9), 7, 1), (d(2026, 12, 10), 7, 2), (d(2026, 12, 10), 8, 1)]
+
+
+def test_compact_snapshot_equals_epoch_reading(spark, scratch):
+    write = word_counts.epoch_writer(f"{scratch}/out", word_counts.per_second_batch_counts)
+    write(spark.createDataFrame([(1, "f", t(0), "a b a")], TEXT_LINE_SCHEMA), 0)
+    write(spark.createDataFrame([(2, "f", t(0, 9), "a")], TEXT_LINE_SCHEMA), 1)
+    live = word_counts.read_per_second_counts(spark, f"{scratch}/out")
+    snap = word_counts.compact_snapshot(live, f"{scratch}/snap")
+    assert sorted(map(tuple, snap.collect())) == sorted(map(tuple, live.collect()))
