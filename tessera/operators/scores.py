@@ -58,7 +58,11 @@ def high_scorer_profiles(scores: DataFrame, people: DataFrame, over: int = 90,
         "name", "age", "score", "m",
         F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("m") - 1) / size).cast("long")))
         .alias("chunk"))
-    spread = chunks.repartition("name", "age", "score", "chunk")
+    # An explicit count: the chunk rows are tiny, so adaptive coalescing (which
+    # judges partitions by their input size) would otherwise pack them, and
+    # all the output they expand to, into one task.
+    n_parts = int(scores.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = chunks.repartition(n_parts, "name", "age", "score", "chunk")
     rows_in_chunk = F.least(size, F.col("m") - F.col("chunk") * size)
     return (spread.select("name", "age", F.col("score").cast("long").alias("score"),
                           F.explode(F.sequence(F.lit(1).cast("long"), rows_in_chunk)).alias("_copy"))
