@@ -44,13 +44,23 @@ def shuffle_partitions_for(input_bytes: int, cores: int) -> int:
 
 def build_session(master: str | None = None, app_name: str = "tessera",
                   shuffle_partitions: int | None = None,
-                  extra: dict[str, str] | None = None) -> SparkSession:
-    """Create (or reuse) a session with the library's recommended settings."""
+                  extra: dict[str, str] | None = None,
+                  input_bytes: int | None = None, cores: int | None = None) -> SparkSession:
+    """Create (or reuse) a session with the library's recommended settings.
+
+    Give ``input_bytes`` and ``cores`` (of the whole cluster) to size the
+    shuffle partitions with :func:`shuffle_partitions_for` instead of a
+    fixed ``shuffle_partitions``.  The streaming state store chosen here is
+    recorded in each stream's checkpoint; a stream restarted from an
+    existing checkpoint keeps the provider it started with.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     for key, value in CLUSTER_DEFAULTS.items():
         builder = builder.config(key, value)
+    if shuffle_partitions is None and input_bytes and cores:
+        shuffle_partitions = shuffle_partitions_for(input_bytes, cores)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
