@@ -163,3 +163,12 @@ def test_shuffle_sizing():
     from tessera.session import shuffle_partitions_for
     assert shuffle_partitions_for(10 * 1024**2, 8) == 16
     assert shuffle_partitions_for(100 * 1024**4, 8000) == 819200
+
+
+def test_ingest_caps_rows_per_file(spark, scratch):
+    lines = [f"2026-12-01\t{i}\t{i}\t1\tsearch\tView" for i in range(25)]
+    path = write_text(f"{scratch}/in", lines)
+    table = ingest_page_logs(spark, path, f"{scratch}/t", f"{scratch}/r", max_records_per_file=10)
+    assert table.count() == 25
+    files = [f for f in os.listdir(f"{scratch}/t/log_date=2026-12-01") if f.endswith(".parquet")]
+    assert len(files) == 3
