@@ -25,3 +25,14 @@ def drop_rows(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """``docs`` without the rows whose :func:`row_key` is in ``rejected``,
     a table with the one column ``rejected_key``."""
     return docs.join(rejected.distinct(), row_key() == F.col("rejected_key"), "left_anti")
+
+
+# Rows of a few numbers each; their hash table stays below about 100 MB.
+BROADCAST_ROWS = 2_000_000
+
+
+def lookup_side(df: DataFrame) -> DataFrame:
+    """``df``, a narrow table of numbers, computed once as one side of a join:
+    sent to every executor if it is small, else joined by a shuffle."""
+    df = cut_lineage(df)
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
