@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.common import cut_lineage
+from tessera.llm.common import cut_lineage, drop_rows
 from tessera.tables import read_table
 
 SYMBOLS = "#*$%&|<>"
@@ -207,6 +207,12 @@ def judge_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> Da
     return judge(counted, fit_groups(counted, rules), rules)
 
 
+def keep_good(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+    """The rows of ``docs`` that are kept, with their columns as they are."""
+    rejected = judge_documents(docs, rules).where(~F.col("kept"))
+    return drop_rows(docs, rejected.select(F.struct("doc_id", "text_key").alias("rejected_key")))
+
+
 def quality_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and verdict for every document in ``folder``."""
     judged = judge_documents(read_table(spark, folder, "documents"))
