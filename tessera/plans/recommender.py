@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tessera.operators import recommend as rec
 from tessera.operators.ratings import user_history_titles
 from tessera.sources.delimited import read_colon_ratings
+from tessera.tables import read_table
 
 log = logging.getLogger(__name__)
 
@@ -49,6 +50,10 @@ class RecommenderJob:
             self._model = rec.fit_factors(self.training, self.settings)
         return self._model
 
+    def fit(self) -> ALSModel:
+        """Fit the model now, if that has not happened yet."""
+        return self.model
+
     def factors(self) -> DataFrame:
         return rec.model_factors(self.model)
 
@@ -102,41 +107,39 @@ def run_recommender(spark: SparkSession, colon_ratings_path: str, movies: DataFr
 
 
 # --- jobs over a table folder ---------------------------------------------
-# One fit per (application, folder, seed) is shared by every output, as the
-# whole job requires; the fit happens on first use.
-
-_JOBS: dict[tuple, RecommenderJob] = {}
+# Each call fits its own model, so it always reflects the tables as they are.
+# To take several outputs from one fit, hold a RecommenderJob.
 
 
-def shared_job(spark: SparkSession, folder: str, seed: int = 42) -> RecommenderJob:
-    from tessera.tables import read_table
-    key = (spark.sparkContext.applicationId, folder, seed)
-    if key not in _JOBS:
-        _JOBS[key] = RecommenderJob(read_table(spark, folder, "ratings"),
-                                    read_table(spark, folder, "movies"),
-                                    rec.FactorSettings(seed=seed))
-    return _JOBS[key]
+def _fitted_job(spark: SparkSession, folder: str, seed: int = 42) -> RecommenderJob:
+    """A job whose model is fitted and whose training rows are released."""
+    job = RecommenderJob(read_table(spark, folder, "ratings"), read_table(spark, folder, "movies"),
+                         rec.FactorSettings(seed=seed))
+    try:
+        job.fit()
+    finally:
+        job.release()
+    return job
 
 
 def als_train_from_tables(spark: SparkSession, folder: str) -> DataFrame:
-    return shared_job(spark, folder).factors()
+    return _fitted_job(spark, folder).factors()
 
 
 def als_predict_from_tables(spark: SparkSession, folder: str) -> DataFrame:
-    return shared_job(spark, folder).predictions()
+    return _fitted_job(spark, folder).predictions()
 
 
 def als_training_mse_from_tables(spark: SparkSession, folder: str) -> DataFrame:
-    return shared_job(spark, folder).training_mse()
+    return _fitted_job(spark, folder).training_mse()
 
 
 def als_recommend_user_from_tables(spark: SparkSession, folder: str, user: int = 384,
                                    n: int = 20) -> DataFrame:
-    return shared_job(spark, folder).recommend_user(user, n)
+    return _fitted_job(spark, folder).recommend_user(user, n)
 
 
 def als_holdout_mse_from_tables(spark: SparkSession, folder: str,
                                 cutoff: int = 1782864000, seed: int = 42) -> DataFrame:
-    from tessera.tables import read_table
     return rec.holdout_mse(read_table(spark, folder, "ratings"), cutoff,
                            rec.FactorSettings(seed=seed))

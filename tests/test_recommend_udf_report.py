@@ -151,3 +151,22 @@ def test_rating_report_reads_csv_like_parquet(spark, odd, scratch):
         a = spark.read.json(f"{scratch}/csv_reports/{name}").collect()
         b = spark.read.json(f"{scratch}/pq_reports/{name}").collect()
         assert sorted(map(tuple, a), key=str) == sorted(map(tuple, b), key=str)
+
+
+def test_one_seed_gives_one_model_on_any_cluster(spark, sf001, monkeypatch):
+    ratings = read_table(spark, sf001, "ratings")
+    lists = []
+    for cores in (12, 24):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", property(lambda _, n=cores: n))
+        model = rec.fit_factors(rec.training_rows(ratings), rec.FactorSettings(seed=1))
+        lists.append(sorted(map(tuple, rec.recommend_for_all(model).collect())))
+    assert lists[0] == lists[1]
+
+
+def test_outputs_follow_the_table(spark, sf001, scratch):
+    from tessera.plans.recommender import als_training_mse_from_tables
+    ratings = read_table(spark, sf001, "ratings").where("rating is not null").limit(500)
+    read_table(spark, sf001, "movies").write.parquet(table_path(scratch, "movies"))
+    for n in (400, 300):
+        ratings.limit(n).write.mode("overwrite").parquet(table_path(scratch, "ratings"))
+        assert als_training_mse_from_tables(spark, scratch).first().n == n
