@@ -38,7 +38,14 @@ PAIRS_PER_CHUNK = 1_000_000
 
 def high_scorer_profiles(scores: DataFrame, people: DataFrame, over: int = 90,
                          pairs_per_chunk: int = PAIRS_PER_CHUNK) -> DataFrame:
-    """Strict high scorers paired with every person of exactly the same name.
+    """Strict high scorers paired with every person of exactly the same name."""
+    return pair_by_name(strict_high_scores(scores, over), people, pairs_per_chunk).withColumn(
+        "score", F.col("score").cast("long"))
+
+
+def pair_by_name(scores: DataFrame, people: DataFrame,
+                 pairs_per_chunk: int = PAIRS_PER_CHUNK) -> DataFrame:
+    """Every (name, score) row with every (name, age) row of the same name.
 
     Names repeat a lot, so both sides are first reduced to distinct
     (name, value) with a multiplicity; the join then moves one row per
@@ -47,7 +54,7 @@ def high_scorer_profiles(scores: DataFrame, people: DataFrame, over: int = 90,
     are spread over tasks before being expanded, so a very common name does
     not leave all of its output to one task.
     """
-    passed = (strict_high_scores(scores, over).filter(F.col("name").isNotNull())
+    passed = (scores.filter(F.col("name").isNotNull())
               .groupBy("name", "score").agg(F.count(F.lit(1)).alias("ns")))
     ages = (people.filter(F.col("name").isNotNull())
             .groupBy("name", "age").agg(F.count(F.lit(1)).alias("np")))
@@ -64,7 +71,7 @@ def high_scorer_profiles(scores: DataFrame, people: DataFrame, over: int = 90,
     n_parts = int(scores.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spread = chunks.repartition(n_parts, "name", "age", "score", "chunk")
     rows_in_chunk = F.least(size, F.col("m") - F.col("chunk") * size)
-    return (spread.select("name", "age", F.col("score").cast("long").alias("score"),
+    return (spread.select("name", "age", "score",
                           F.explode(F.sequence(F.lit(1).cast("long"), rows_in_chunk)).alias("_copy"))
             .drop("_copy"))
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.operators.scores import high_scorer_profiles
+from tessera.operators.scores import high_scorer_profiles, pair_by_name
 from tessera.sources import catalog
 from tessera.sources.jsonl import read_scores_json, write_json_lines
 
@@ -48,8 +48,7 @@ def warehouse_high_scorers(spark: SparkSession, people_text: str, scores_text: s
     catalog.load_into(catalog.read_hive_text(spark, people_text, WAREHOUSE_PEOPLE), people_t)
     catalog.load_into(catalog.read_hive_text(spark, scores_text, WAREHOUSE_SCORES), scores_t)
     people, scores = spark.table(people_t), spark.table(scores_t)
-    joined = (scores.filter(F.col("score") > F.lit(over))
-              .join(people, "name").select("name", "age", "score"))
+    joined = pair_by_name(scores.filter(F.col("score") > F.lit(over)), people)
     spark.sql(f"DROP TABLE IF EXISTS `{database}`.`high_scorers`")
     catalog.save_table(joined, result_t)
     return spark.table(result_t)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import ratings as R
-from tessera.sources.csv import MOVIES_SCHEMA, RATINGS_CSV_SCHEMA, USERS_CSV_SCHEMA, read_csv
+from tessera.sources.csv import RATINGS_CSV_SCHEMA, read_csv, read_movies_csv, read_users_csv
 
 
 def save_user_rated_titles(ratings: DataFrame, movies: DataFrame, path: str,
@@ -61,8 +61,8 @@ def read_rating_inputs(spark: SparkSession, ratings_path: str, movies_path: str,
         return tuple(spark.read.parquet(p) for p in (ratings_path, movies_path, users_path))
     if input_format == "csv":
         return (read_csv(spark, ratings_path, RATINGS_CSV_SCHEMA),
-                read_csv(spark, movies_path, MOVIES_SCHEMA),
-                read_csv(spark, users_path, USERS_CSV_SCHEMA))
+                read_movies_csv(spark, movies_path),
+                read_users_csv(spark, users_path))
     raise ValueError(f"unsupported input format {input_format!r}")
 
 

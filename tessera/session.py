@@ -9,6 +9,7 @@ runs with a ``local`` master and no checkpoint directory is configured.
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 
@@ -33,13 +34,16 @@ CLUSTER_DEFAULTS = {
 
 # Target bytes per shuffle partition before adaptive coalescing.
 SHUFFLE_BYTES_PER_PARTITION = 128 * 1024 * 1024
+# Share of the input that is shuffled: filters and aggregates come first.
+SHUFFLED_SHARE = 0.05
 
 
-def shuffle_partitions_for(input_bytes: int, cores: int) -> int:
+def shuffle_partitions_for(input_bytes: int, cores: int, shuffled_share: float = SHUFFLED_SHARE) -> int:
     """Initial shuffle partition count for ``input_bytes`` of input: enough
-    partitions of about 128 MB, at least two per core.  Adaptive execution
-    coalesces the partitions that turn out small."""
-    return max(2 * cores, -(-input_bytes // SHUFFLE_BYTES_PER_PARTITION))
+    partitions of about 128 MB for the share that is shuffled, at least two
+    per core.  Adaptive execution coalesces the partitions that turn out
+    small and splits skewed ones."""
+    return max(2 * cores, math.ceil(input_bytes * shuffled_share / SHUFFLE_BYTES_PER_PARTITION))
 
 
 def build_session(master: str | None = None, app_name: str = "tessera",

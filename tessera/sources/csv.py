@@ -30,18 +30,37 @@ def read_csv_text(spark: SparkSession, path: str, names: list[str], header: bool
     """Read CSV as text columns ``names``; a wrong field count fails the load."""
     schema = T.StructType([T.StructField(n, T.StringType(), True) for n in names])
     return (spark.read.schema(schema).options(**_read_options(header, multiline))
-            .option("mode", mode).csv(path))
+            .option("mode", mode).option("enforceSchema", "false").csv(path))
+
+
+def _header_names(spark: SparkSession, path: str, schema: T.StructType, multiline: bool,
+                  optional: tuple[str, ...]) -> list[str]:
+    """The file's columns in its own order; those that must be there are."""
+    names = spark.read.options(**_read_options(True, multiline)).csv(path).columns
+    missing = [f.name for f in schema.fields if f.name not in (*names, *optional)]
+    if names and missing:
+        raise ValueError(f"{path} has no column {', '.join(missing)}")
+    return names or [f.name for f in schema.fields]
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool = True,
-             multiline: bool = False) -> DataFrame:
+             multiline: bool = False, optional: tuple[str, ...] = ()) -> DataFrame:
     """Read CSV with a declared schema, failing on any field that does not fit.
 
+    With a header, columns are found by name in whatever order, further ones
+    are ignored, and a missing one fails unless it is ``optional`` (then it is
+    null).  ``multiline`` keeps line breaks inside quotes; such files are not
+    split, so they should be of moderate size.
+
     Fields are read as text and converted here, with a filter that checks
     every field, so a bad value fails the load even when later steps use only
     some of the columns.
     """
-    raw = read_csv_text(spark, path, [f.name for f in schema.fields], header, multiline)
+    names = (_header_names(spark, path, schema, multiline, optional) if header
+             else [f.name for f in schema.fields])
+    raw = read_csv_text(spark, path, names, header, multiline).select(
+        *[F.col(f"`{f.name}`") if f.name in names else F.lit(None).cast("string").alias(f.name)
+          for f in schema.fields])
     checks, values = [], []
     for f in schema.fields:
         text = F.col(f.name)
@@ -97,8 +116,9 @@ PEOPLE_CSV_SCHEMA = T.StructType([
 
 
 def read_movies_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The movie catalog from CSV with a header; a non-numeric id fails."""
-    return read_csv(spark, path, MOVIES_SCHEMA, header=True)
+    """The movie catalog from CSV with a header; a non-numeric id fails and
+    titles keep their line breaks."""
+    return read_csv(spark, path, MOVIES_SCHEMA, header=True, multiline=True)
 
 
 def read_people_csv(spark: SparkSession, path: str, schema: T.StructType = PEOPLE_CSV_SCHEMA) -> DataFrame:
@@ -120,3 +140,9 @@ USERS_CSV_SCHEMA = T.StructType([
     T.StructField("occupation", T.StringType(), True),
     T.StructField("zip_code", T.StringType(), True),
 ])
+
+
+def read_users_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Rater profiles from CSV with a header; occupation and zip code may be
+    missing from the file."""
+    return read_csv(spark, path, USERS_CSV_SCHEMA, optional=("occupation", "zip_code"))

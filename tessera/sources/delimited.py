@@ -145,6 +145,16 @@ def read_colon_ratings(spark: SparkSession, path: str) -> DataFrame:
     return read_delimited(spark, path, COLON_RATINGS_SCHEMA, "::")
 
 
+def read_colon_movies(spark: SparkSession, path: str) -> DataFrame:
+    """``movie::title::...`` lines as ``movie_id, title``; further fields are
+    ignored, a missing title or an id that is no number fails the load."""
+    parts = F.split("value", literal_separator("::"), -1)
+    movie_id, title = convert_text(F.get(parts, F.lit(0)), T.LongType()), F.get(parts, F.lit(1))
+    checked = F.when(movie_id.isNotNull() & title.isNotNull(), F.lit(True)).otherwise(
+        F.raise_error(F.concat(F.lit("malformed movie line: "), "value")))
+    return spark.read.text(path).filter(checked).select(movie_id.alias("movie_id"), title.alias("title"))
+
+
 def read_pipe_users(spark: SparkSession, path: str) -> DataFrame:
     """Five-field ``|``-separated user records, keeping id, age and gender."""
     return read_delimited(spark, path, PIPE_USERS_SCHEMA, "|").select("user_id", "age", "gender")
