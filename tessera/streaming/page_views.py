@@ -4,8 +4,7 @@ The event day is the UTC calendar day of ``ts`` (epoch milliseconds), which
 for late rows differs from the day they were logged.  Counts live in the
 state store of the checkpoint and no watermark is set, so a row arriving
 any time later still updates its day; each micro-batch writes the updated
-(event_date, page_id, n) rows to ``<output>/epoch=<id>``.  On inputs whose
-lateness is bounded, pass ``watermark`` to let Spark drop state of closed days.
+(event_date, page_id, n) rows to ``<output>/epoch=<id>``.
 """
 
 from __future__ import annotations
@@ -25,22 +24,17 @@ def utc_event_date(ts_millis: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(ts / F.lit(MILLIS_PER_DAY)).cast("int"))
 
 
-def page_view_counts(logs: DataFrame, watermark: str | None = None) -> DataFrame:
+def page_view_counts(logs: DataFrame) -> DataFrame:
     """(event_date, page_id, n) over exact 'View' rows with a page id."""
     views = logs.filter((F.col("action") == F.lit("View")) & F.col("page_id").isNotNull())
-    keys = [utc_event_date("ts").alias("event_date"), F.col("page_id")]
-    if watermark:
-        views = views.withColumn("_event_time", F.timestamp_millis("ts")).withWatermark(
-            "_event_time", watermark)
-        keys.append(F.window("_event_time", "1 day").alias("_day"))
-    counted = views.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    return counted.select("event_date", "page_id", "n")
+    return (views.groupBy(utc_event_date("ts").alias("event_date"), "page_id")
+            .agg(F.count(F.lit(1)).alias("n")))
 
 
 def start_page_view_counts(logs: DataFrame, output: str, checkpoint: str,
-                           trigger: dict | None = None, watermark: str | None = None) -> StreamingQuery:
+                           trigger: dict | None = None) -> StreamingQuery:
     """Start counting page views; updated counts go to ``output``."""
-    return (page_view_counts(logs, watermark).writeStream.outputMode("update")
+    return (page_view_counts(logs).writeStream.outputMode("update")
             .foreachBatch(epoch_writer(output, lambda b: b))
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or DEFAULT_TRIGGER)).start())

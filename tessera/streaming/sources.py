@@ -46,6 +46,18 @@ def text_line_stream(spark: SparkSession, folder: str, file_pattern: str | None
     return parquet_stream(spark, folder, TEXT_LINE_SCHEMA, file_pattern, max_files_per_trigger)
 
 
+def plain_text_stream(spark: SparkSession, folder: str, file_pattern: str | None = None,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream of the lines of plain-text files: ``source`` (file name) and
+    ``line``.  Only a line feed ends a line."""
+    reader = spark.readStream.option("lineSep", "\n")
+    if file_pattern:
+        reader = reader.option("pathGlobFilter", file_pattern)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.text(folder).select(F.col("_metadata.file_name").alias("source"), F.col("value").alias("line"))
+
+
 def page_log_stream(spark: SparkSession, folder: str, file_pattern: str | None = None,
                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream of activity log rows."""

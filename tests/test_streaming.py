@@ -5,7 +5,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from tessera.streaming import page_views, word_counts
+from tessera.streaming import page_views, sources, word_counts
 from tessera.streaming.sources import PAGE_LOG_SCHEMA, TEXT_LINE_SCHEMA, page_log_stream, text_line_stream
 
 DRAIN = {"availableNow": True}
@@ -140,7 +140,7 @@ def test_replayed_batch_replaces_its_output(spark, scratch):
     assert got == {"a": 3, "b": 1}
 
 
-def test_page_views_with_watermark_keep_rows_within_lateness(spark, scratch):
+def test_page_views_keep_rows_however_late(spark, scratch):
     src, out, ckpt = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt"
     os.makedirs(src)
     day = 86_400_000
@@ -149,13 +149,13 @@ def test_page_views_with_watermark_keep_rows_within_lateness(spark, scratch):
     write_batch(spark, src, "b0", [(d(2026, 12, 10), base + 5, 1, 7, "search", "View"),
                                    (d(2026, 12, 10), base + 6, 1, 8, "search", "View")], PAGE_LOG_SCHEMA)
     drain(page_views.start_page_view_counts(page_log_stream(spark, src, max_files_per_trigger=1),
-                                            out, ckpt, DRAIN, watermark="3 days"))
-    write_batch(spark, src, "b1", [(d(2026, 12, 11), base - day, 2, 7, "email", "View"),
+                                            out, ckpt, DRAIN))
+    write_batch(spark, src, "b1", [(d(2026, 12, 11), base - 40 * day, 2, 7, "email", "View"),
                                    (d(2026, 12, 11), base + 7, 3, 7, "email", "View")], PAGE_LOG_SCHEMA)
     drain(page_views.start_page_view_counts(page_log_stream(spark, src, max_files_per_trigger=1),
-                                            out, ckpt, DRAIN, watermark="3 days"))
+                                            out, ckpt, DRAIN))
     got = sorted(map(tuple, page_views.read_page_view_counts(spark, out).collect()))
-    assert got == [(d(2026, 12, 9), 7, 1), (d(2026, 12, 10), 7, 2), (d(2026, 12, 10), 8, 1)]
+    assert got == [(d(2026, 10, 31), 7, 1), (d(2026, 12, 10), 7, 2), (d(2026, 12, 10), 8, 1)]
 
 
 def test_compact_snapshot_equals_epoch_reading(spark, scratch):
@@ -165,3 +165,17 @@ def test_compact_snapshot_equals_epoch_reading(spark, scratch):
     live = word_counts.read_per_second_counts(spark, f"{scratch}/out")
     snap = word_counts.compact_snapshot(live, f"{scratch}/snap")
     assert sorted(map(tuple, snap.collect())) == sorted(map(tuple, live.collect()))
+
+
+def test_plain_text_files_arrive_once(spark, scratch):
+    os.makedirs(f"{scratch}/in")
+    def load():
+        stream = sources.plain_text_stream(spark, f"{scratch}/in", max_files_per_trigger=1)
+        drain(stream.writeStream.format("parquet").option("path", f"{scratch}/out")
+              .option("checkpointLocation", f"{scratch}/ckpt").trigger(availableNow=True).start())
+    for name, text in (("a.txt", "one\n\n two\r\n"), ("b.txt", "one\n")):
+        with open(f"{scratch}/in/{name}", "w", newline="") as f:
+            f.write(text)
+        load()
+    got = sorted(map(tuple, spark.read.parquet(f"{scratch}/out").collect()))
+    assert got == [("a.txt", ""), ("a.txt", " two\r"), ("a.txt", "one"), ("b.txt", "one")]
