@@ -12,6 +12,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tessera.tables import read_table
+
 
 def run_sql(spark: SparkSession, statement: str, args: dict | None = None,
             **views: DataFrame) -> DataFrame:
@@ -59,3 +61,35 @@ def daily_page_views_sql(logs: DataFrame, as_of: str | dt.date = "2026-12-16") -
                    "SELECT log_date, page_id, count(*) AS n FROM {logs} "
                    "WHERE log_date = date_sub(:as_of, 1) AND action = 'View' AND page_id IS NOT NULL "
                    "GROUP BY log_date, page_id", {"as_of": day}, logs=logs)
+
+
+# Which movies users of an age band favour.
+FAVOURITES_BY_AGE = """
+WITH picked AS (
+    SELECT movie_id, count(*) AS n, avg(rating) AS avg_rating FROM {ratings}
+    WHERE user_id IN (SELECT user_id FROM {users} WHERE age BETWEEN :lo AND :hi)
+    GROUP BY movie_id),
+titles AS (SELECT movie_id, max(title) AS title FROM {movies} GROUP BY movie_id)
+SELECT movie_id, title, n, avg_rating FROM picked JOIN titles USING (movie_id)
+ORDER BY n DESC, movie_id
+"""
+
+
+def sql_over_views_from_tables(spark: SparkSession, folder: str, statement: str = FAVOURITES_BY_AGE,
+                               args: dict | None = None) -> DataFrame:
+    """Answer ``statement`` over the rating tables in ``folder``, which it
+    names ``{ratings}``, ``{movies}`` and ``{users}``."""
+    tables = {name: read_table(spark, folder, name) for name in ("ratings", "movies", "users")}
+    if statement is FAVOURITES_BY_AGE:
+        args = {"lo": 25, "hi": 30} | (args or {})
+    used = {name: df for name, df in tables.items() if "{" + name + "}" in statement}
+    return run_sql(spark, statement, args, **used)
+
+
+SQL_OVER_VIEWS_SQL = """
+SELECT r.movie_id, (SELECT max(title) FROM movies m WHERE m.movie_id = r.movie_id) AS title,
+       count(*) AS n, avg(r.rating) AS avg_rating
+FROM ratings r JOIN users u USING (user_id)
+WHERE u.age BETWEEN 25 AND 30 AND r.movie_id IN (SELECT movie_id FROM movies)
+GROUP BY r.movie_id ORDER BY n DESC, r.movie_id
+"""
