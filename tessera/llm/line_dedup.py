@@ -22,17 +22,20 @@ LEAST_WORDS = 5
 
 def _fixed(df: DataFrame, **columns: Column) -> DataFrame:
     """Add columns that later expressions read as values.  The one-row
-    generator keeps the optimizer from moving their computation into
-    functions that run once per array element."""
+    generator keeps the optimizer from copying their computation to every
+    place that reads them; its outer form, from a check that it gives a row."""
     added = F.struct(*[c.alias(name) for name, c in columns.items()])
-    return df.select("*", F.inline(F.array(added)))
+    return df.select("*", F.inline_outer(F.array(added)))
 
 
 def _lines(docs: DataFrame) -> DataFrame:
     """Every line of every document, trimmed, with a 128-bit identity.  A
     blank line is only identical to itself."""
-    lines = docs.select("doc_id", F.xxhash64("text").alias("text_key"),
-                        F.posexplode(F.split("text", "\n")).alias("place", "line"))
+    # The key comes first, or the whole text would be hashed again for each line.
+    keyed = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.split("text", "\n").alias("lines"))
+    # The outer form keeps the optimizer from splitting texts once more to skip nulls.
+    lines = keyed.select("doc_id", "text_key", F.posexplode_outer("lines").alias("place", "line")).where(
+        "place is not null")
     lines = lines.withColumn("line", F.btrim("line"))
     blank = F.col("line") == ""
     return lines.select(
@@ -72,9 +75,9 @@ def _one_edit_apart(a: Column, b: Column) -> Column:
 def near_repeats(docs: DataFrame) -> DataFrame:
     """Identities ``id1, id2`` of the distinct lines that are one word edit
     away from a line that first occurs earlier."""
-    lines = _lines(docs).where("line <> ''")
     n = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1
-    ends = lines.select("*", F.explode(_shared_ends(n)).alias("end"))
+    lines = _fixed(_lines(docs).where("line <> ''"), n=n)
+    ends = lines.select("*", F.explode_outer(_shared_ends(F.col("n"))).alias("end")).where("end is not null")
     shared = lookup_side(ends.groupBy("end").agg(F.min("id1").alias("a"), F.max("id1").alias("b"))
                          .where("a <> b").select("end"))
     # Numbered in the order of their first occurrence.
