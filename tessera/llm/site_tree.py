@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.common import cut_lineage
+from tessera.llm.common import BROADCAST_ROWS, cut_lineage
 from tessera.tables import read_table
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -174,8 +174,10 @@ def extract_text(pages: DataFrame, least_importance: float = 0.5) -> DataFrame:
     an empty text; pages without a host are merged as one site; repeated rows
     are all returned.
     """
-    cut = cut_lineage(branch_importance(pages).where(F.col("importance") < least_importance)
-                      .groupBy("host").agg(F.collect_list("branch").alias("_cut")))
+    low = cut_lineage(branch_importance(pages).where(F.col("importance") < least_importance))
+    cut = low.groupBy("host").agg(F.collect_list("branch").alias("_cut"))
+    # Keeps the pages of a large site where they are, if the list is short.
+    cut = F.broadcast(cut) if low.count() <= BROADCAST_ROWS else cut
 
     @F.pandas_udf("string")
     def texts(htmls: pd.Series, cuts: pd.Series) -> pd.Series:
