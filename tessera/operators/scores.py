@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.numbers import (checked_increment, is_plain_digits,
                                        lenient_number, strict_int)
+from tessera.functions.text import fold_case
 from tessera.operators.aggregates import count_rows_per_key
 from tessera.tables import read_table
 
@@ -89,6 +90,26 @@ def score_rows_per_name(scores: DataFrame) -> DataFrame:
 
 # --- jobs over a table folder ---------------------------------------------
 
+def match_people(scores: DataFrame, people: DataFrame) -> DataFrame:
+    """Every score with the number of people its name fits, and that person's
+    id if it is one.
+
+    Names fit regardless of letter case and surrounding spaces.  People are
+    counted per name first, so a score meets at most one row.
+    """
+    def key(df: DataFrame):
+        return fold_case(F.trim(df["name"]))
+    named = people.groupBy(key(people).alias("_key")).agg(
+        F.count(F.lit(1)).alias("n_people"), F.min("person_id").alias("_id")).filter("_key is not null")
+    return scores.join(named, key(scores) == named["_key"], "left").select(
+        scores["name"], "score", F.coalesce("n_people", F.lit(0).cast("long")).alias("n_people"),
+        F.when(F.col("n_people") == 1, F.col("_id")).alias("person_id"))
+
+
+def score_person_match_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return match_people(read_table(spark, folder, "scores"), read_table(spark, folder, "people"))
+
+
 def high_scorer_names_lenient_from_tables(spark: SparkSession, folder: str, over: float = 90) -> DataFrame:
     return high_scorer_names_lenient(read_table(spark, folder, "scores"), over)
 
@@ -135,3 +156,10 @@ FROM scores
 SCORE_ROWS_PER_NAME_SQL = """
 SELECT name, count(*) AS n FROM scores GROUP BY name
 """
+
+SCORE_PERSON_MATCH_SQL = """
+WITH named AS (SELECT lower(trim(name, ' ')) AS key, count(*) AS n, min(person_id) AS id
+               FROM people WHERE name IS NOT NULL GROUP BY 1)
+SELECT s.name, s.score, coalesce(n, 0) AS n_people, CASE WHEN n = 1 THEN id END AS person_id
+FROM scores s LEFT JOIN named ON lower(trim(s.name, ' ')) = key
+"""

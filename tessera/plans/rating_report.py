@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import ratings as R
-from tessera.sources.csv import RATINGS_CSV_SCHEMA, read_csv, read_movies_csv, read_users_csv
+from tessera.sources.csv import RATING_FILE_ALIASES, RATINGS_CSV_SCHEMA, read_csv, read_movies_csv, read_users_csv
 
 
 def save_user_rated_titles(ratings: DataFrame, movies: DataFrame, path: str,
@@ -60,7 +60,7 @@ def read_rating_inputs(spark: SparkSession, ratings_path: str, movies_path: str,
     if input_format == "parquet":
         return tuple(spark.read.parquet(p) for p in (ratings_path, movies_path, users_path))
     if input_format == "csv":
-        return (read_csv(spark, ratings_path, RATINGS_CSV_SCHEMA),
+        return (read_csv(spark, ratings_path, RATINGS_CSV_SCHEMA, aliases=RATING_FILE_ALIASES),
                 read_movies_csv(spark, movies_path),
                 read_users_csv(spark, users_path))
     raise ValueError(f"unsupported input format {input_format!r}")
@@ -99,6 +99,25 @@ def run_rating_report(spark: SparkSession, ratings_path: str, movies_path: str,
     return summary
 
 
+REPORT_COLUMNS = ("user_id bigint, movie_id bigint, title string, genres string, rating double, rated_at bigint, "
+                  "age int, gender string, n bigint, avg_rating double")
+
+
+def all_reports(ratings: DataFrame, movies: DataFrame, users: DataFrame, titles_path: str) -> DataFrame:
+    """The rows of every report in one table, each labelled with its
+    ``report``; columns that a report lacks are null.
+
+    One user's titled ratings are also saved at ``titles_path``, replacing
+    earlier output.
+    """
+    reports = rating_reports(ratings, movies, users)
+    reports["user_rated_titles"] = save_user_rated_titles(ratings, movies, titles_path)
+    together = ratings.sparkSession.createDataFrame([], f"report string, {REPORT_COLUMNS}")
+    for name, df in reports.items():
+        together = together.unionByName(df.withColumn("report", F.lit(name)), allowMissingColumns=True)
+    return together.select("report", *[c.split()[0] for c in REPORT_COLUMNS.split(", ")])
+
+
 def movie_statistics_report_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Run every rating report on the folder's tables into a fresh folder."""
     from tessera.session import scratch_path
@@ -114,3 +133,14 @@ def user_rated_titles_from_tables(spark: SparkSession, folder: str, user: int =
     return save_user_rated_titles(read_table(spark, folder, "ratings"),
                                   read_table(spark, folder, "movies"),
                                   scratch_path(spark, "user-rated-titles"), user)
+
+
+# --- SQL stating each result, checked in DuckDB by the tests ---------------
+
+ALL_REPORTS_SQL = "SELECT report, user_id, movie_id, title, genres, rating, rated_at, age, gender, n, avg_rating FROM (" + (
+    " UNION ALL BY NAME ".join(f"SELECT '{name}' AS report, * FROM ({sql})" for name, sql in {
+        "user_ratings": R.USER_RATINGS_SQL, "movie_by_id": R.MOVIE_BY_ID_SQL,
+        "user_rated_titles": R.USER_RATED_TITLES_SQL, "most_active_users": R.MOST_ACTIVE_USERS_SQL,
+        "most_rated_movies": R.MOST_RATED_MOVIES_SQL, "movie_popularity": R.MOVIE_POPULARITY_SQL,
+        "top_movies_with_ties": R.TOP_MOVIES_WITH_TIES_SQL, "extreme_age_users": R.EXTREME_AGE_USERS_SQL,
+        "avg_rating_by_age": R.AVG_RATING_BY_AGE_SQL}.items())) + ")"

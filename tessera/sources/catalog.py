@@ -7,11 +7,11 @@ metastore or Hive text format is needed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.sources.delimited import convert_text, literal_separator
+from tessera.sources.delimited import convert_text, literal_separator, unescape
 
 
 def _quote(name: str) -> str:
@@ -53,15 +53,6 @@ HIVE_FIELD_SEPARATOR = "\x01"
 HIVE_NULL = "\\N"
 
 
-def _unescaped(text: Column, sep: str) -> Column:
-    """Undo the escapes.  An escaped backslash waits as the separator, which no
-    field can hold, so that it does not start another escape."""
-    steps = (("\\\\", sep), ("\\n", "\n"), ("\\r", "\r"), (sep, "\\"))
-    for escaped, plain in steps:
-        text = F.replace(text, F.lit(escaped), F.lit(plain))
-    return text
-
-
 def read_hive_text(spark: SparkSession, path: str, schema: T.StructType,
                    sep: str = HIVE_FIELD_SEPARATOR) -> DataFrame:
     """Read delimited text leniently into ``schema`` (bad or missing fields null)."""
@@ -74,6 +65,6 @@ def read_hive_text(spark: SparkSession, path: str, schema: T.StructType,
         if not isinstance(f.dataType, T.StringType):
             present = present & (raw != F.lit(""))
         else:
-            raw = _unescaped(raw, sep)
+            raw = unescape(raw)
         cols.append(F.when(present, convert_text(raw, f.dataType)).alias(f.name))
     return lines.select(*cols)

@@ -8,6 +8,9 @@ trip.  Surrounding spaces are kept on both write and read.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from types import MappingProxyType
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,32 +37,36 @@ def read_csv_text(spark: SparkSession, path: str, names: list[str], header: bool
 
 
 def _header_names(spark: SparkSession, path: str, schema: T.StructType, multiline: bool,
-                  optional: tuple[str, ...]) -> list[str]:
+                  optional: tuple[str, ...], aliases: Mapping[str, str]) -> list[str]:
     """The file's columns in its own order; those that must be there are."""
     names = spark.read.options(**_read_options(True, multiline)).csv(path).columns
-    missing = [f.name for f in schema.fields if f.name not in (*names, *optional)]
+    known = [aliases.get(n, n) for n in names]
+    missing = [f.name for f in schema.fields if f.name not in (*known, *optional)]
     if names and missing:
         raise ValueError(f"{path} has no column {', '.join(missing)}")
     return names or [f.name for f in schema.fields]
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool = True,
-             multiline: bool = False, optional: tuple[str, ...] = ()) -> DataFrame:
+             multiline: bool = False, optional: tuple[str, ...] = (),
+             aliases: Mapping[str, str] = MappingProxyType({})) -> DataFrame:
     """Read CSV with a declared schema, failing on any field that does not fit.
 
     With a header, columns are found by name in whatever order, further ones
     are ignored, and a missing one fails unless it is ``optional`` (then it is
-    null).  ``multiline`` keeps line breaks inside quotes; such files are not
+    null).  ``aliases`` gives the schema's name for other names in the header.
+    ``multiline`` keeps line breaks inside quotes; such files are not
     split, so they should be of moderate size.
 
     Fields are read as text and converted here, with a filter that checks
     every field, so a bad value fails the load even when later steps use only
     some of the columns.
     """
-    names = (_header_names(spark, path, schema, multiline, optional) if header
+    names = (_header_names(spark, path, schema, multiline, optional, aliases) if header
              else [f.name for f in schema.fields])
+    held = {aliases.get(n, n): n for n in names}
     raw = read_csv_text(spark, path, names, header, multiline).select(
-        *[F.col(f"`{f.name}`") if f.name in names else F.lit(None).cast("string").alias(f.name)
+        *[(F.col(f"`{held[f.name]}`") if f.name in held else F.lit(None).cast("string")).alias(f.name)
           for f in schema.fields])
     checks, values = [], []
     for f in schema.fields:
@@ -101,6 +108,10 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite", header: bool =
      .option("ignoreTrailingWhiteSpace", "false").csv(path))
 
 
+# Header names that the rating files of other exports use.
+RATING_FILE_ALIASES = {"userId": "user_id", "movieId": "movie_id", "timestamp": "rated_at"}
+USER_FILE_ALIASES = {"id": "user_id", "userId": "user_id"}
+
 # The movie catalog as comma-separated text.
 MOVIES_SCHEMA = T.StructType([
     T.StructField("movie_id", T.LongType(), False),
@@ -118,7 +129,7 @@ PEOPLE_CSV_SCHEMA = T.StructType([
 def read_movies_csv(spark: SparkSession, path: str) -> DataFrame:
     """The movie catalog from CSV with a header; a non-numeric id fails and
     titles keep their line breaks."""
-    return read_csv(spark, path, MOVIES_SCHEMA, header=True, multiline=True)
+    return read_csv(spark, path, MOVIES_SCHEMA, header=True, multiline=True, aliases=RATING_FILE_ALIASES)
 
 
 def read_people_csv(spark: SparkSession, path: str, schema: T.StructType = PEOPLE_CSV_SCHEMA) -> DataFrame:
@@ -145,4 +156,5 @@ USERS_CSV_SCHEMA = T.StructType([
 def read_users_csv(spark: SparkSession, path: str) -> DataFrame:
     """Rater profiles from CSV with a header; occupation and zip code may be
     missing from the file."""
-    return read_csv(spark, path, USERS_CSV_SCHEMA, optional=("occupation", "zip_code"))
+    return read_csv(spark, path, USERS_CSV_SCHEMA, multiline=True, optional=("occupation", "zip_code"),
+                    aliases=USER_FILE_ALIASES)

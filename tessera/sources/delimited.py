@@ -49,6 +49,16 @@ def convert_text(raw: Column, dtype: T.DataType) -> Column:
     return raw.try_cast(dtype)
 
 
+def unescape(text: Column) -> Column:
+    """Undo backslash escapes of backslashes, tabs and line breaks."""
+    def plain(piece: Column) -> Column:
+        for escaped, char in (("\\t", "\t"), ("\\n", "\n"), ("\\r", "\r")):
+            piece = F.replace(piece, F.lit(escaped), F.lit(char))
+        return piece
+    # Between escaped backslashes, every other backslash starts an escape.
+    return F.array_join(F.transform(F.split(text, literal_separator("\\\\"), -1), plain), "\\")
+
+
 def parse_fields(lines: DataFrame, schema: T.StructType, sep: str, text_col: str):
     """Split and convert ``lines`` by ``schema``.
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 TEXT_LINE_SCHEMA = T.StructType([
     T.StructField("line_id", T.LongType()),
@@ -47,15 +48,29 @@ def text_line_stream(spark: SparkSession, folder: str, file_pattern: str | None
 
 
 def plain_text_stream(spark: SparkSession, folder: str, file_pattern: str | None = None,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream of the lines of plain-text files: ``source`` (file name) and
-    ``line``.  Only a line feed ends a line."""
+                      max_files_per_trigger: int | None = None, feed_folders: bool = False) -> DataFrame:
+    """Stream of the lines of plain-text files: ``source`` and ``line``.
+
+    Only a line feed ends a line.  ``source`` is the file's name, or with
+    ``feed_folders`` that of its feed, whose files lie in ``source=<name>``.
+    """
     reader = spark.readStream.option("lineSep", "\n")
+    if feed_folders:
+        reader = reader.schema("value string, source string")
     if file_pattern:
         reader = reader.option("pathGlobFilter", file_pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.text(folder).select(F.col("_metadata.file_name").alias("source"), F.col("value").alias("line"))
+    source = F.col("source" if feed_folders else "_metadata.file_name")
+    return reader.text(folder).select(source.alias("source"), F.col("value").alias("line"))
+
+
+def start_line_table(lines: DataFrame, table_path: str, checkpoint: str,
+                     trigger: dict | None = None) -> StreamingQuery:
+    """Start adding streamed rows to the Parquet table at ``table_path``, each
+    exactly once across restarts with the same ``checkpoint``."""
+    return (lines.writeStream.format("parquet").option("path", table_path)
+            .option("checkpointLocation", checkpoint).trigger(**(trigger or {"processingTime": "1 minute"})).start())
 
 
 def page_log_stream(spark: SparkSession, folder: str, file_pattern: str | None = None,
