@@ -10,10 +10,11 @@ up marked does not depend on the order of its passages.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,7 +25,8 @@ from tessera.tables import read_table
 WORD = re.compile(r"\w+")
 BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(int(BASE), -1, 2 ** 64))
-WORDS_REMEMBERED = 1_000_000
+WORDS_REMEMBERED = 200_000
+SEEDS_AT_ONCE = 500_000
 
 
 class WordHashes(dict):
@@ -104,6 +106,50 @@ def _seeds(texts: Iterable[str | None], length: int) -> pd.Series:
     return pd.Series([run_hashes(known.of(t), length).view(np.int64) for t in texts], dtype=object)
 
 
+def _document_seeds(docs: DataFrame, length: int) -> DataFrame:
+    """Distinct seeds of every document, ``doc_key, seed``.
+
+    Texts are taken one by one and seeds handed on in small batches, so that a
+    task holds little beside the batch of texts it reads.
+    """
+    def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = WordHashes()
+        for batch in batches:
+            keys, texts = batch.column(0), batch.column(1)
+            rows, found, waiting = [], [], 0
+            for i in range(len(texts)):
+                own = np.unique(run_hashes(known.of(texts[i].as_py()), length))
+                rows.append(np.full(len(own), i))
+                found.append(own)
+                waiting += len(own)
+                if waiting >= SEEDS_AT_ONCE or i == len(texts) - 1:
+                    yield pa.RecordBatch.from_arrays(
+                        [keys.take(pa.array(np.concatenate(rows))), pa.array(np.concatenate(found).view(np.int64))],
+                        names=["doc_key", "seed"])
+                    rows, found, waiting = [], [], 0
+
+    keyed = docs.select(row_key().alias("doc_key"), "text")
+    return keyed.mapInArrow(seeds, f"doc_key {keyed.schema['doc_key'].dataType.simpleString()}, seed long")
+
+
+def _with_tiles(pairs: DataFrame, least: int) -> DataFrame:
+    """Replace ``item_text`` and ``text``, the last columns, by their ``tiles``."""
+    places = pa.list_(pa.struct([(n, pa.int32()) for n in ("item_start", "text_start", "length")]))
+
+    def tiled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = WordHashes()
+        for batch in batches:
+            *others, items, texts = batch.columns
+            tiles = [[dict(zip(("item_start", "text_start", "length"), t))
+                      for t in tile(known.of(a.as_py()), known.of(b.as_py()), least)] for a, b in zip(items, texts)]
+            yield pa.RecordBatch.from_arrays([*others, pa.array(tiles, places)],
+                                             names=[*batch.schema.names[:-2], "tiles"])
+
+    kept = pairs.drop("item_text", "text").schema
+    return pairs.mapInArrow(tiled, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in kept)
+                            + ", tiles array<struct<item_start: int, text_start: int, length: int>>")
+
+
 def benchmark_overlaps(docs: DataFrame, items: DataFrame, least_run: int = 5,
                        coverage: float = 0.6) -> DataFrame:
     """Pairs of a document and a benchmark item that it contains.
@@ -123,33 +169,26 @@ def benchmark_overlaps(docs: DataFrame, items: DataFrame, least_run: int = 5,
     def seeds(texts: pd.Series) -> pd.Series:
         return _seeds(texts, least_run)
 
-    @F.pandas_udf("array<struct<item_start: int, text_start: int, length: int>>")
-    def tiles(item_texts: pd.Series, texts: pd.Series) -> pd.Series:
-        known = WordHashes()
-        return pd.Series([[dict(zip(("item_start", "text_start", "length"), t))
-                           for t in tile(known.of(a), known.of(b), least_run)]
-                          for a, b in zip(item_texts, texts)])
-
     items = items.select("item_id", F.xxhash64("text").alias("item_key"),
                          F.col("text").alias("item_text")).where("item_text is not null").distinct()
     item_seeds = items.select("item_id", "item_key", F.posexplode(seeds("item_text"))
                               .alias("place", "seed")).withColumn(
         "n_seeds", F.count("*").over(Window.partitionBy("item_id", "item_key")))
-    doc_seeds = docs.select(row_key().alias("doc_key"), F.explode(seeds("text")).alias("seed"))
     # What the seeds of an item cover bounds what any tiling can mark.
     reach = F.size(F.array_distinct(F.flatten(F.transform(
         "places", lambda p: F.sequence(p, p + least_run - 1)))))
-    hits = (doc_seeds.join(item_seeds, "seed")
+    hits = (_document_seeds(docs, least_run).join(item_seeds, "seed")
             .groupBy("doc_key", "item_id", "item_key")
             .agg(F.collect_set("place").alias("places"), F.max("n_seeds").alias("n_seeds"))
             .where(reach >= coverage * (F.col("n_seeds") + least_run - 1)))
     hits = cut_lineage(hits.select("doc_key", "item_id", "item_key",
                                    (F.col("n_seeds") + least_run - 1).alias("item_words")))
     texts = docs.select(row_key().alias("doc_key"), "text")
-    pairs = (hits.join(texts, "doc_key")
-             .join(items.withColumnRenamed("item_id", "_id").withColumnRenamed("item_key", "_key"),
-                   F.col("item_id").eqNullSafe(F.col("_id")) & (F.col("item_key") == F.col("_key")))
-             .select("doc_key", "item_id", "item_words", tiles("item_text", "text").alias("tiles")))
+    pairs = _with_tiles(
+        hits.join(texts, "doc_key")
+        .join(items.withColumnRenamed("item_id", "_id").withColumnRenamed("item_key", "_key"),
+              F.col("item_id").eqNullSafe(F.col("_id")) & (F.col("item_key") == F.col("_key")))
+        .select("doc_key", "item_id", "item_words", "item_text", "text"), least_run)
     covered = F.aggregate("tiles", F.lit(0), lambda n, t: n + t["length"])
     return (pairs.withColumn("covered_words", covered)
             .withColumn("coverage", F.col("covered_words") / F.col("item_words"))
