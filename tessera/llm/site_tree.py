@@ -69,7 +69,7 @@ class _Reader(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in VOID:
             if tag in INLINE:
-                self.parts.append(" " if tag in ("br", "wbr") else "")
+                self.parts.append(" " if tag == "br" else "")
             else:
                 self._end_block()
             return

@@ -20,7 +20,7 @@ PAGE = """<!DOCTYPE html><html><head><title>No</title><style>p{{}}</style></head
 <header><h2>Site</h2></header><nav><ul><li><a href="/">Menu</a></ul></nav><div class="cookie-notice">Cookies?</div>
 <form action=/find>Find <input name=q><button>Go</button></form>
 <div class="page"><article><header><h1>Title &amp; more</h1></header><p>First <b>bold</b>
- part<br>goes&nbsp;on<p>Second, {}.<script>var t = "</p>";</script><ul><li>one<li>two</ul>
+ part<br>goes&nbsp;on<p>Sec<wbr>ond, {}.<script>var t = "</p>";</script><ul><li>one<li>two</ul>
 <div class="ad">Buy!</div><aside>Aside</aside><table><tr><td>c1<td>c2</table><section class="comments"><p>Reader says</p></section>
 </article><aside class="sidebar"><p>More</p></aside></div><footer>&copy; Site</footer></body></html>"""
 
