@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -97,21 +98,23 @@ def leaf_cuts(docs: DataFrame, targets: MixTargets = MixTargets()) -> DataFrame:
     budgets = lookup_side(_share_out(leaves, targets).select(
         "*", F.floor(F.col("budget") / F.col("tokens") + 1e-9).alias("epochs")).select(
         "*", (F.col("budget") - F.col("epochs") * F.col("tokens") + 1e-3).alias("rest")))
-    # The order values fall into 65,536 ranges.  Sums per range tell which one
-    # holds the cut of a leaf; only that range is looked at row by row.
-    placed = texts.join(budgets, "_leaf").select("_leaf", "rest", "n", _order(targets).alias("at")).select(
-        "*", F.shiftright("at", 48).alias("range"))
-    ranges = placed.groupBy("_leaf", "rest", "range").agg(F.sum("n").alias("n"))
-    up_to = F.sum("n").over(Window.partitionBy("_leaf").orderBy("range"))
-    ranges = ranges.select("*", up_to.alias("up_to"))
-    whole = ranges.where("up_to <= rest").groupBy("_leaf").agg(
-        ((F.max("range") + 1) * F.lit(1 << 48) - 1).alias("cut"))
-    split = lookup_side(ranges.where("up_to > rest and up_to - n < rest").select(
-        "_leaf", "range", (F.col("rest") - F.col("up_to") + F.col("n")).alias("more")))
-    within = F.sum("n").over(Window.partitionBy("_leaf").orderBy("at"))
-    part = (placed.join(split, ["_leaf", "range"]).select("_leaf", "at", "more", within.alias("within"))
-            .where("within <= more").groupBy("_leaf").agg(F.max("at").alias("cut")))
-    cuts = whole.union(part).groupBy("_leaf").agg(F.max("cut").alias("cut"))
+    # Sums over 256 ranges of the order values tell which range holds the cut of
+    # a leaf.  That range is parted again, and what is left of it looked at row
+    # by row, so that no task reads more than a sliver of a leaf.
+    placed = texts.join(budgets, "_leaf").select("_leaf", "n", _order(targets).alias("at"))
+    within = budgets.select("_leaf", "rest", F.lit(-1 << 63).alias("low"), F.lit((1 << 63) - 1).alias("high"))
+    whole = []
+    for bits in (56, 48, 0):
+        up_to = F.sum("n").over(Window.partitionBy("_leaf").orderBy("low"))
+        ranges = cut_lineage(
+            placed.join(within, "_leaf").where(F.col("at").between(F.col("low"), F.col("high")))
+            .groupBy("_leaf", "rest", F.shiftleft(F.shiftright("at", bits), bits).alias("low"))
+            .agg(F.sum("n").alias("n")).select("*", up_to.alias("up_to")))
+        high = F.col("low").bitwiseOR(F.lit((1 << bits) - 1).cast("long"))
+        whole.append(ranges.where("up_to <= rest").select("_leaf", high.alias("cut")))
+        within = lookup_side(ranges.where("up_to > rest and up_to - n < rest").select(
+            "_leaf", (F.col("rest") - F.col("up_to") + F.col("n")).alias("rest"), "low", high.alias("high")))
+    cuts = reduce(DataFrame.union, whole).groupBy("_leaf").agg(F.max("cut").alias("cut"))
     return budgets.drop("rest").join(cuts, "_leaf", "left")
 
 
