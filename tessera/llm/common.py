@@ -31,8 +31,9 @@ def drop_rows(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 BROADCAST_ROWS = 2_000_000
 
 
-def lookup_side(df: DataFrame) -> DataFrame:
+def lookup_side(df: DataFrame, most_rows: int = BROADCAST_ROWS) -> DataFrame:
     """``df``, a narrow table of numbers, computed once as one side of a join:
-    sent to every executor if it is small, else joined by a shuffle."""
+    sent to every executor if it has at most ``most_rows``, else joined by a
+    shuffle."""
     df = cut_lineage(df)
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+    return F.broadcast(df) if df.count() <= most_rows else df

@@ -17,13 +17,15 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.common import cut_lineage, drop_rows
+from tessera.llm.common import cut_lineage, drop_rows, lookup_side
 from tessera.tables import read_table
 
 SYMBOLS = "#*$%&|<>"
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words",
           "n_echoed_words")
 WHITE_SPACE = " \t\n\r\x0b\x0c"
+# An estimate takes about 400 bytes, so their hash table stays below 100 MB.
+GROUPS_SENT = 200_000
 
 
 @dataclass(frozen=True)
@@ -123,13 +125,13 @@ def fit_groups(counted: DataFrame, rules: QualityRules = QualityRules()) -> Data
         F.count_if(F.col("counts.n_words") >= rules.min_words).alias("n"))
     none = F.lit(None).cast("string")
     in_lang = F.sum("n").over(Window.partitionBy("lang"))
-    groups = cut_lineage(sizes.withColumn("n_lang", in_lang).select(
+    groups = lookup_side(sizes.withColumn("n_lang", in_lang).select(
         "lang", "source",
         F.when(F.col("n") >= rules.least_group, F.struct(F.lit(2).alias("level"), "lang", "source"))
         .when(F.col("n_lang") >= rules.least_group,
               F.struct(F.lit(1).alias("level"), "lang", none.alias("source")))
         .otherwise(F.struct(F.lit(0).alias("level"), none.alias("lang"), none.alias("source")))
-        .alias("peers")))
+        .alias("peers")), GROUPS_SENT)
     rows = (counted.where(F.col("counts.n_words") >= rules.min_words).alias("c")
             .join(groups.alias("g"), F.col("c.lang").eqNullSafe(F.col("g.lang"))
                   & F.col("c.source").eqNullSafe(F.col("g.source")))
@@ -144,9 +146,9 @@ def fit_groups(counted: DataFrame, rules: QualityRules = QualityRules()) -> Data
         spread = (F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.349
         entries += [1 / (spread * spread + rules.least_spread[i] ** 2) if i == j else F.lit(0.0)
                     for j in range(size)]
-    fitted = cut_lineage(quartiles.select(
+    fitted = lookup_side(quartiles.select(
         "peers", F.array(*[F.col(f"q{i}")[1] for i in range(size)]).alias("centre"),
-        F.array(*entries).alias("precision")))
+        F.array(*entries).alias("precision")), GROUPS_SENT)
 
     pairs = [(i, j) for i in range(size) for j in range(i, size)]
     floor = np.diag(np.square(rules.least_spread))
@@ -163,13 +165,13 @@ def fit_groups(counted: DataFrame, rules: QualityRules = QualityRules()) -> Data
 
     for _ in range(rules.steps):
         far = rows.join(fitted, "peers").select("peers", "stats", _distance(size).alias("distance"))
-        limit = far.groupBy("peers").agg(
-            F.percentile_approx("distance", rules.share, 10_000).alias("limit"))
+        limit = lookup_side(far.groupBy("peers").agg(
+            F.percentile_approx("distance", rules.share, 10_000).alias("limit")), GROUPS_SENT)
         near = far.join(limit, "peers").where("distance <= limit").groupBy("peers").agg(
             F.array(*[F.avg(s) for s in stat]).alias("centre"),
             F.array(*[F.avg(stat[i] * stat[j]) for i, j in pairs]).alias("products"))
-        fitted = cut_lineage(near.select("peers", "centre",
-                                         inverse("centre", "products").alias("precision")))
+        fitted = lookup_side(near.select("peers", "centre",
+                                         inverse("centre", "products").alias("precision")), GROUPS_SENT)
     return groups.join(fitted, "peers", "left").select("lang", "source", "centre", "precision")
 
 
@@ -182,8 +184,8 @@ def judge(counted: DataFrame, fitted: DataFrame,
     distance and only the fixed limits.  Null texts have no words and fail.
     """
     n, again = F.col("counts.n_words"), F.col("counts.n_repeat_words")
-    fitted = fitted.select(F.col("lang").alias("_lang"), F.col("source").alias("_source"),
-                           "centre", "precision")
+    fitted = lookup_side(fitted.select(F.col("lang").alias("_lang"), F.col("source").alias("_source"),
+                                       "centre", "precision"), GROUPS_SENT)
     return (counted.join(fitted, F.col("lang").eqNullSafe(F.col("_lang"))
                          & F.col("source").eqNullSafe(F.col("_source")), "left")
             .withColumn("stats", statistics(F.col("counts"), rules))
