@@ -155,9 +155,10 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3,
     others.
 
     Returns one row per row of ``docs``: ``doc_id, text_key, fingerprint,
-    component_id``, where ``component_id`` is the smallest ``doc_id`` of the
-    group (null if none of them has one) and ``text_key`` the XXH64 of the
-    text.  Rows with a null or empty text share the fingerprint 0 and so one
+    component, component_id``, where ``component`` is the fingerprint that
+    stands for the group, ``component_id`` the smallest ``doc_id`` in it (null
+    if none of them has one) and ``text_key`` the XXH64 of the text.  Only
+    ``component`` tells groups apart when ids are missing or repeated.  Rows with a null or empty text share the fingerprint 0 and so one
     group; repeated rows are all returned; an empty table gives no rows.
     Other columns are not looked at.
     """
@@ -169,9 +170,9 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3,
               .select("fingerprint", "least_id",
                       F.coalesce("component", "fingerprint").alias("component")))
     least = placed.groupBy("component").agg(F.min("least_id").alias("component_id"))
-    return (prints.join(placed.join(least, "component").select("fingerprint", "component_id"),
+    return (prints.join(placed.join(least, "component").select("fingerprint", "component", "component_id"),
                         "fingerprint")
-            .select("doc_id", "text_key", "fingerprint", "component_id"))
+            .select("doc_id", "text_key", "fingerprint", "component", "component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3,
@@ -180,7 +181,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3,
     missing id comes first and equal ids are told apart by their text's key.
     If that very row is repeated, one copy stays.  Columns stay as they are."""
     groups = near_duplicate_groups(docs, shingle_words, max_bits)
-    first = (groups.groupBy("component_id")
+    first = (groups.groupBy("component")
              .agg(F.min(F.struct("doc_id", "text_key")).alias("kept_key")).select("kept_key"))
     kept = docs.withColumn("_row_key", row_key()).join(
         first, F.col("_row_key") == F.col("kept_key"), "left_semi")
