@@ -21,7 +21,14 @@ EQUIVALENT = {
     "authorised": "authorized", "utilisation": "utilization", "merchantibility": "merchantability",
     "noninfringment": "noninfringement", "whilst": "while", "https": "http",
 }
-COPYRIGHT_LINE = r"^\W*(copyright\b|\(c\)|©|all rights reserved)"
+# Words that follow "copyright" or "(c)" where a line of the terms begins with
+# it, and not a statement of who owns the work.
+TERMS_AFTER_COPYRIGHT = ("also|and|are|disclaimers?|doctrines|holders?|if|interests?|in|is|laws?|licenses?|licences?|like|line"
+                         "|notices?|of|on|or|owners?|ownership|patents?|permission|resulting|rights?|statements?|those|to"
+                         "|the (software|library|program)|treaty")
+TERMS_AFTER_C = "representations|the|under|you"
+COPYRIGHT_LINE = (rf"^\W*(copyright\b(?!\W*({TERMS_AFTER_COPYRIGHT})\b)|\(c\)(?!\W*({TERMS_AFTER_C})\b)|©"
+                  r"|all rights reserved)")
 
 AS_IS = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED
 TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE

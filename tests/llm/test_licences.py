@@ -1,6 +1,7 @@
 """Known licence texts in other spellings and layouts, and given notices."""
 
 import os
+import textwrap
 from collections import Counter
 
 from tessera.llm import licences
@@ -22,6 +23,15 @@ def test_spellings_and_layouts(spark):
     assert licences.licences_of(docs.limit(0), licences.known_digests(spark)).count() == 0
 
 
+def test_any_line_width(spark):
+    owners = ["Copyright (c) 2020 Somebody", "Copyright Somebody, Inc. and other contributors", "(c) Somebody", "© 2020 Me",
+              "Copyright 2020 Me", "COPYRIGHT BY ME"]
+    rows = [(width, owners[width % len(owners)] + "\n\n" + "\n".join(textwrap.fill(p, width) for p in text.split("\n\n")), name, None)
+            for width in range(30, 121) for name, text in [("MIT", licences.MIT), ("ISC", licences.ISC)]]
+    found = licences.licences_of(spark.createDataFrame(rows, SCHEMA), licences.known_digests(spark)).where("whole_text")
+    assert {(r.doc_id, r.licence) for r in found.collect()} == {(r[0], r[2]) for r in rows}
+
+
 def test_given_notices(spark, data_root):
     folder = os.path.join(data_root, "odd")
     notices = {n: k for k, texts in licences.KNOWN.items() for n in texts}
