@@ -137,23 +137,26 @@ def branch_importance(pages: DataFrame) -> DataFrame:
 
     For every branch, the entropy of its content over the pages that have it
     and the entropy of its make-up (the labels below it) are scaled to 0..1 by
-    the most they could be.  A branch seen once counts as varied.  Markup has
+    the most they could be.  A branch seen once counts as varied, and copies of
+    a page, whatever menus and adverts surround them, count as one page.  Markup has
     six tenths of the say, so that where it names a branch, it decides.
     """
-    @F.pandas_udf("array<struct<branch: long, markup: double, content: long, style: long>>")
+    @F.pandas_udf("array<struct<page: long, branch: long, markup: double, content: long, style: long>>")
     def branches(htmls: pd.Series) -> pd.Series:
         out = []
         for html in htmls:
             below: dict[tuple[tuple[str, ...], float], tuple[list[str], list[str]]] = {}
-            for branch, markup, text in read_page(html):
+            blocks = read_page(html)
+            page = _key(tuple(part for b, markup, text in blocks if markup > 0.1 for part in (*b, text)), 0)
+            for branch, markup, text in blocks:
                 texts, labels = below.setdefault((branch, markup), ([], []))
                 texts.append(text)
                 labels.append(branch[-1] if branch else "")
-            out.append([{"branch": _key(*at), "markup": at[1], "content": _key(tuple(texts), 0),
+            out.append([{"page": page, "branch": _key(*at), "markup": at[1], "content": _key(tuple(texts), 0),
                          "style": _key(tuple(labels), 0)} for at, (texts, labels) in below.items()])
         return pd.Series(out)
 
-    seen = pages.select(host_of(F.col("url")).alias("host"), F.inline(branches("html")))
+    seen = pages.select(host_of(F.col("url")).alias("host"), F.inline(branches("html"))).distinct()
     variants = seen.select("host", "branch", "markup", F.explode(F.array(
         F.struct(F.lit(0.75).alias("share"), F.col("content").alias("variant")),
         F.struct(F.lit(0.25).alias("share"), F.col("style").alias("variant")))).alias("of"))

@@ -41,6 +41,13 @@ def test_unmarked_branches_are_told_apart_by_variety(spark):
     assert got == [f"Story number {i} is told\n{i}" for i in range(12)]
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    page = "<body><div class=x1>Welcome to our site</div><div class=x2><p>Story number {0} is told</p></div></body>"
+    urls = [(f"http://a.example/{i}", page.format(max(i, 20))) for i in range(30)]
+    got = texts(spark, urls + [("http://b.example/1", page.format("b")), ("http://b.example/2", page.format("b"))])
+    assert got == [f"Story number {max(i, 20)} is told" for i in range(30)] + ["Welcome to our site\nStory number b is told"] * 2
+
+
 def test_given_pages(spark, data_root):
     rows = site_tree.main_text_from_tables(spark, os.path.join(data_root, "odd")).collect()
     pages = {r.page_id: r.html for r in spark.read.parquet(os.path.join(data_root, "odd", "pages.parquet")).collect()}
