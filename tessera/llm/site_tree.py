@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.common import BROADCAST_ROWS, cut_lineage
+from tessera.llm.common import BROADCAST_ROWS, cut_lineage, lookup_side
 from tessera.tables import read_table
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -36,6 +36,8 @@ ASIDE_NAMES = re.compile(
     r"(site-?|page-?|main-?|top-?|bottom-?)?(ads?|advert\w*|sponsor\w*|promo\w*|banner|sidebar|comments?|reader-comments?"
     r"|disqus\w*|cookies?|consent|notices?|alerts?|menu|nav|navbar|navigation|breadcrumbs?|footer|header|related"
     r"|share|sharing|social|newsletter|subscribe|popup|modal|widget|pagination|toolbar|masthead)([-_]\w+)*", re.I)
+# What markup and variety add to the importance of a branch at most.
+MARKUP_SHARE, VARIETY_SHARE = 0.6, 0.4
 
 Step = tuple[str, float]
 
@@ -132,31 +134,56 @@ def host_of(url: Column) -> Column:
     return F.coalesce(F.translate(host, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"), F.lit(""))
 
 
-def branch_importance(pages: DataFrame) -> DataFrame:
-    """Merge the pages of each host: ``host, branch, importance``.
+def _by_markup(markup: float, least_importance: float) -> bool | None:
+    """Whether a branch stays if markup alone decides that, else None."""
+    if MARKUP_SHARE * markup >= least_importance:
+        return True
+    return False if MARKUP_SHARE * markup + VARIETY_SHARE < least_importance else None
 
-    For every branch, the entropy of its content over the pages that have it
-    and the entropy of its make-up (the labels below it) are scaled to 0..1 by
-    the most they could be.  A branch seen once counts as varied, and copies of
-    a page, whatever menus and adverts surround them, count as one page.  Markup has
-    six tenths of the say, so that where it names a branch, it decides.
+
+def _page_key(url: Column, html: Column) -> Column:
+    return F.xxhash64(host_of(url), html)
+
+
+def open_branches(pages: DataFrame, least_importance: float = 0.5) -> DataFrame:
+    """The branches of each page that markup alone neither keeps nor cuts:
+    ``host, page, copy, branch, markup, content, style``.
+
+    ``page`` stands for equal pages of a host; ``copy`` also for pages that
+    differ in menus, adverts and the like only.
     """
-    @F.pandas_udf("array<struct<page: long, branch: long, markup: double, content: long, style: long>>")
+    @F.pandas_udf("array<struct<copy: long, branch: long, markup: double, content: long, style: long>>")
     def branches(htmls: pd.Series) -> pd.Series:
         out = []
         for html in htmls:
             below: dict[tuple[tuple[str, ...], float], tuple[list[str], list[str]]] = {}
             blocks = read_page(html)
-            page = _key(tuple(part for b, markup, text in blocks if markup > 0.1 for part in (*b, text)), 0)
             for branch, markup, text in blocks:
-                texts, labels = below.setdefault((branch, markup), ([], []))
-                texts.append(text)
-                labels.append(branch[-1] if branch else "")
-            out.append([{"page": page, "branch": _key(*at), "markup": at[1], "content": _key(tuple(texts), 0),
+                if _by_markup(markup, least_importance) is None:
+                    texts, labels = below.setdefault((branch, markup), ([], []))
+                    texts.append(text)
+                    labels.append(branch[-1] if branch else "")
+            copy = below and _key(tuple(part for b, markup, text in blocks if markup > 0.1 for part in (*b, text)), 0)
+            out.append([{"copy": copy, "branch": _key(*at), "markup": at[1], "content": _key(tuple(texts), 0),
                          "style": _key(tuple(labels), 0)} for at, (texts, labels) in below.items()])
         return pd.Series(out)
 
-    seen = pages.select(host_of(F.col("url")).alias("host"), F.inline(branches("html"))).distinct()
+    return pages.select(host_of(F.col("url")).alias("host"), _page_key(F.col("url"), F.col("html")).alias("page"),
+                        F.inline(branches("html")))
+
+
+def branch_importance(seen: DataFrame) -> DataFrame:
+    """Merge the pages of each host: ``host, branch, importance`` of the
+    branches in ``seen``, made by :func:`open_branches`.
+
+    For every branch, the entropy of its content over the pages that have it
+    and the entropy of its make-up (the labels below it) are scaled to 0..1 by
+    the most they could be.  A branch seen once counts as varied, and copies of
+    a page, whatever menus and adverts surround them, count as one page.
+    Markup has six tenths of the say, so that where it names a branch, it
+    decides.
+    """
+    seen = seen.select("host", "copy", "branch", "markup", "content", "style").distinct()
     variants = seen.select("host", "branch", "markup", F.explode(F.array(
         F.struct(F.lit(0.75).alias("share"), F.col("content").alias("variant")),
         F.struct(F.lit(0.25).alias("share"), F.col("style").alias("variant")))).alias("of"))
@@ -166,7 +193,15 @@ def branch_importance(pages: DataFrame) -> DataFrame:
     varied = counts.groupBy("host", "branch", "markup", F.col("of.share").alias("share")).agg(entropy.alias("entropy"))
     return varied.groupBy("host", "branch", "markup").agg(
         F.sum(F.col("share") * F.col("entropy")).alias("variety")).select(
-        "host", "branch", (0.6 * F.col("markup") + 0.4 * F.col("variety")).alias("importance"))
+        "host", "branch", (MARKUP_SHARE * F.col("markup") + VARIETY_SHARE * F.col("variety")).alias("importance"))
+
+
+def cut_branches(pages: DataFrame, least_importance: float = 0.5) -> DataFrame:
+    """``page, cut``: for each page, those of its own branches that its site
+    shows to be of low importance.  Pages without any give no row."""
+    seen = cut_lineage(open_branches(pages, least_importance))
+    low = lookup_side(branch_importance(seen).where(F.col("importance") < least_importance).select("host", "branch"))
+    return seen.join(low, ["host", "branch"]).groupBy("page").agg(F.collect_set("branch").alias("cut"))
 
 
 def extract_text(pages: DataFrame, least_importance: float = 0.5) -> DataFrame:
@@ -177,21 +212,24 @@ def extract_text(pages: DataFrame, least_importance: float = 0.5) -> DataFrame:
     an empty text; pages without a host are merged as one site; repeated rows
     are all returned.
     """
-    low = cut_lineage(branch_importance(pages).where(F.col("importance") < least_importance))
-    cut = low.groupBy("host").agg(F.collect_list("branch").alias("_cut"))
-    # Keeps the pages of a large site where they are, if the list is short.
-    cut = F.broadcast(cut) if low.count() <= BROADCAST_ROWS else cut
+    cut = cut_lineage(cut_branches(pages, least_importance)).select(F.col("page").alias("_of"), F.col("cut").alias("_cut"))
+    # Keeps the pages where they are, if the lists are short.
+    numbers = cut.agg(F.sum(F.size("_cut") + 1)).first()[0] or 0
+    cut = F.broadcast(cut) if numbers <= BROADCAST_ROWS else cut
 
     @F.pandas_udf("string")
     def texts(htmls: pd.Series, cuts: pd.Series) -> pd.Series:
         def kept(html: str | None, low: set[int]) -> Iterator[str]:
-            return (text for branch, markup, text in read_page(html) if _key(branch, markup) not in low)
+            for branch, markup, text in read_page(html):
+                stays = _by_markup(markup, least_importance)
+                if stays or stays is None and _key(branch, markup) not in low:
+                    yield text
         return pd.Series(["\n".join(kept(h, set() if c is None else set(c.tolist())))
                           for h, c in zip(htmls, cuts)], dtype=object)
 
-    return (pages.withColumn("_host", host_of(F.col("url")))
-            .join(cut.withColumnRenamed("host", "_of"), F.col("_host") == F.col("_of"), "left")
-            .withColumn("main_text", texts("html", "_cut")).drop("_host", "_of", "_cut"))
+    return (pages.withColumn("_page", _page_key(F.col("url"), F.col("html")))
+            .join(cut, F.col("_page") == F.col("_of"), "left")
+            .withColumn("main_text", texts("html", "_cut")).drop("_page", "_of", "_cut"))
 
 
 def main_text_from_tables(spark: SparkSession, folder: str) -> DataFrame:

@@ -48,6 +48,15 @@ def test_copies_of_a_page_keep_their_text(spark):
     assert got == [f"Story number {max(i, 20)} is told" for i in range(30)] + ["Welcome to our site\nStory number b is told"] * 2
 
 
+def test_pages_carry_only_their_own_cut_branches(spark):
+    page = ("<body><div class=x1>Welcome</div><div id=part-{1}>Welcome too</div><div id=comment-{0}>Reader {0}</div>"
+            "<div class=x2>Story {0}</div></body>")
+    pages = [(i, f"http://a.example/{i}", page.format(i, i // 2), None) for i in range(60)]
+    lists = site_tree.cut_branches(spark.createDataFrame(pages, SCHEMA)).collect()
+    assert [len(r.cut) for r in lists] == [2] * 60
+    assert texts(spark, [p[1:3] for p in pages]) == [f"Story {i}" for i in range(60)]
+
+
 def test_given_pages(spark, data_root):
     rows = site_tree.main_text_from_tables(spark, os.path.join(data_root, "odd")).collect()
     pages = {r.page_id: r.html for r in spark.read.parquet(os.path.join(data_root, "odd", "pages.parquet")).collect()}
