@@ -1,7 +1,7 @@
 """Find secrets in text: fixed patterns and random-looking strings.
 
 Patterns find assigned passwords and tokens, access keys and long hexadecimal
-strings.  Other strings of letters and digits are scored by two character
+strings.  Other strings of base64 characters are scored by two character
 Markov models, one of random strings and one of ordinary words and
 identifiers: the log-likelihood ratio of the two tells a key from a name.
 """
@@ -23,9 +23,14 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ASSIGN_WORDS = (b"password", b"passwd", b"secret", b"token", b"apikey", b"api_key")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-# Strings worth scoring: 16 or more characters with both letters and digits.
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+_=-])(?=[A-Za-z+_=-]*[0-9])(?=[0-9+_=-]*[A-Za-z])[A-Za-z0-9+_=-]{16,}")
-ORDINARY = re.compile(r"[A-Za-z0-9+_=-]{4,}")
+LEAST_LENGTH = 16
+SYMBOLS = [ord(c) for c in "+/_=-"]
+CANDIDATE = re.compile(rf"[A-Za-z0-9+/_=-]{{{LEAST_LENGTH},}}")
+ORDINARY = re.compile(r"[A-Za-z0-9+/_=-]{4,}")
+# Part the steps of a path and a name from its value, but also occur in keys.
+SEPARATOR = re.compile("[/=]")
+# Numbers and ruled lines are not keys, whatever the models say.
+LETTER, LEAST_DISTINCT = re.compile("[A-Za-z]"), 6
 
 Span = tuple[str, int, int]
 
@@ -66,18 +71,47 @@ def log_ratios(random: np.ndarray, ordinary: np.ndarray) -> np.ndarray:
     def model(counts: np.ndarray, prior: float) -> np.ndarray:
         single = (counts.sum(axis=0) + prior) / (counts.sum() + 64 * prior)
         return np.log((counts + 4 * single) / (counts.sum(axis=1, keepdims=True) + 4))
-    return model(random, 20.0) - model(ordinary, 0.1)
+    ratios = model(random, 20.0) - model(ordinary, 0.1)
+    # Names and paths hold symbols too, so a symbol alone never speaks for a key.
+    ratios[SYMBOLS] = np.minimum(ratios[SYMBOLS], 0)
+    ratios[:, SYMBOLS] = np.minimum(ratios[:, SYMBOLS], 0)
+    return ratios
 
 
 def random_spans(text: str, ratios: np.ndarray, least_ratio: float, known: list[Span]) -> list[Span]:
     """Strings whose mean log ratio a character is at least ``least_ratio``
-    and which touch no span in ``known``."""
+    and which touch no span in ``known``.
+
+    Where a path or a name surrounds a key, the less random end is dropped
+    until the rest passes and ends in no ordinary word; the steps outside that
+    rest are tried one by one.
+    """
     found = []
     for m in CANDIDATE.finditer(text):
         codes = np.frombuffer(b"\0" + m[0].encode("ascii"), np.uint8)
-        if (ratios[codes[:-1], codes[1:]].mean() >= least_ratio
-                and not any(a < m.end() and m.start() < b for _, a, b in known)):
-            found.append(("random", *m.span()))
+        excess = np.append(0.0, np.cumsum(ratios[codes[:-1], codes[1:]] - least_ratio)).tolist()
+        starts = [0, *(s.end() for s in SEPARATOR.finditer(m[0]))]
+        ends = [*(s - 1 for s in starts[1:]), len(m[0])]
+
+        def over(i: int, j: int) -> float:
+            return excess[ends[j]] - excess[starts[i]]
+
+        def is_key(i: int, j: int) -> bool:
+            start, end = m.start() + starts[i], m.start() + ends[j]
+            part = text[start:end]
+            return (len(part) >= LEAST_LENGTH and over(i, j) >= 0 and len(set(part)) >= LEAST_DISTINCT
+                    and LETTER.search(part) is not None and not any(a < end and start < b for _, a, b in known))
+
+        def is_word(k: int) -> bool:
+            length = ends[k] - starts[k]
+            return length >= 4 and over(k, k) + least_ratio * length < 0
+
+        i, j = 0, len(starts) - 1
+        while i < j and (over(i, j) < 0 or is_word(i) or is_word(j)):
+            i, j = (i + 1, j) if over(i, i) < over(j, j) else (i, j - 1)
+        parts = [(i, j)] if is_key(i, j) else []
+        parts += [(k, k) for k in range(len(starts)) if not (parts and i <= k <= j) and is_key(k, k)]
+        found += [("random", m.start() + starts[a], m.start() + ends[b]) for a, b in parts]
     return found
 
 
