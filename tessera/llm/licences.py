@@ -1,14 +1,17 @@
 """Recognise licence texts by the digest of their canonical form.
 
 A text is reduced to its lower-case letters and digits, without copyright
-lines and with equivalent spellings made equal.  The digest of what is left is
+lines, with equivalent spellings made equal and without the owners that some
+terms name.  The digest of what is left is
 looked up among those of known licences, for whole documents and for each of
 their lines, so that notices inside other text are found as well.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Mapping
+from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,7 +57,11 @@ ZERO_BSD = f"""Permission to use, copy, modify, and/or distribute this software
 hereby granted.
 {ISC_TERMS}"""
 
-# Known licences: full texts and the notices by which documents refer to them.
+# Where the terms name the owners, in canonical form: what comes before and after.
+OWNERS = (("neitherthenameof", "(?:northenames?ofs?|or)(?:its|their|his|her|any|other)?contributors"),
+          ("thissoftwareisprovidedby", "asis"), ("innoeventshall", "beliable"))
+
+# Short licences and the notices by which documents refer to any.
 KNOWN: Mapping[str, tuple[str, ...]] = {
     "MIT": (MIT, "MIT License\n" + MIT, "Released under the MIT License.", "Licensed under the MIT License."),
     "ISC": (ISC, "ISC License\n" + ISC, "Licensed under the ISC License."),
@@ -69,6 +76,19 @@ KNOWN: Mapping[str, tuple[str, ...]] = {
 }
 
 
+def full_texts() -> dict[str, list[str]]:
+    """Licence texts kept as files, each also without the advice on how to
+    apply it that follows its terms, and lists also with numbers."""
+    found = {}
+    for file in files("tessera.llm").joinpath("licence_texts").iterdir():
+        text = file.read_text("utf-8")
+        terms, end, _ = text.partition("END OF TERMS AND CONDITIONS")
+        number = iter(range(1, 10))
+        numbered = re.sub(r"^ *\*(?= )", lambda m: f"{next(number)}.", text, flags=re.M) if "BSD" in file.name else text
+        found[file.name.removesuffix(".txt")] = sorted({text, terms, terms + end, numbered})
+    return found
+
+
 def canonical_line(line: Column) -> Column:
     """Canonical form of one line; null for copyright lines."""
     lowered = F.lower(line)
@@ -78,9 +98,11 @@ def canonical_line(line: Column) -> Column:
     return F.when(~F.rlike(F.left(lowered, F.lit(40)), F.lit(COPYRIGHT_LINE)), letters)
 
 
-def known_digests(spark: SparkSession, known: Mapping[str, Iterable[str]] = KNOWN) -> DataFrame:
-    """``licence, digest`` of every known text."""
-    texts = spark.createDataFrame([(name, t) for name, all_texts in known.items() for t in all_texts],
+def known_digests(spark: SparkSession, known: Mapping[str, Iterable[str]] | None = None) -> DataFrame:
+    """``licence, digest`` of every text in ``known``, by default of all that
+    this module and its files have."""
+    named = [*KNOWN.items(), *full_texts().items()] if known is None else known.items()
+    texts = spark.createDataFrame([(name, t) for name, all_texts in named for t in all_texts],
                                   "licence string, text string")
     return texts.select("licence", _digest(F.array_join(_canonical_lines("text"), "")).alias("digest")).distinct()
 
@@ -90,7 +112,10 @@ def _canonical_lines(text: str) -> Column:
 
 
 def _digest(canonical: Column) -> Column:
-    return F.sha2(canonical, 256)
+    unnamed = canonical
+    for before, after in OWNERS:
+        unnamed = F.regexp_replace(unnamed, f"{before}.{{1,120}}?{after}", before + "*")
+    return F.sha2(F.when(F.contains(canonical, F.lit(OWNERS[-1][0])), unnamed).otherwise(canonical), 256)
 
 
 def licences_of(docs: DataFrame, known: DataFrame) -> DataFrame:

@@ -32,6 +32,18 @@ def test_any_line_width(spark):
     assert {(r.doc_id, r.licence) for r in found.collect()} == {(r[0], r[2]) for r in rows}
 
 
+def test_full_texts(spark):
+    texts = licences.full_texts()
+    assert {"Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "MPL-2.0", "BSD-2-Clause", "BSD-3-Clause"} <= set(texts)
+    rows = [(i, "Copyright (c) 2020 Me\n" + t, name, None) for i, (name, t) in enumerate(
+        (name, t) for name, all_texts in texts.items() for t in all_texts)]
+    bsd = texts["BSD-3-Clause"][0].replace("the copyright holder nor", "Some Firm nor").replace(
+        "THE COPYRIGHT HOLDERS AND CONTRIBUTORS", "SOME FIRM")
+    rows += [(1000, bsd, "BSD-3-Clause", None), (1001, bsd.replace("binary", "any"), None, None)]
+    found = licences.licences_of(spark.createDataFrame(rows, SCHEMA), licences.known_digests(spark)).where("whole_text")
+    assert {(r.doc_id, r.licence) for r in found.collect()} == {(r[0], r[2]) for r in rows if r[2]}
+
+
 def test_given_notices(spark, data_root):
     folder = os.path.join(data_root, "odd")
     notices = {n: k for k, texts in licences.KNOWN.items() for n in texts}
