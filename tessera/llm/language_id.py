@@ -17,7 +17,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.common import cut_lineage
+from tessera.llm.common import cut_lineage, lookup_side
 from tessera.tables import read_table
 
 # Families by ISO 639-1 code; a language that is not listed is a family of its own.
@@ -105,7 +105,7 @@ def _sample(labelled: DataFrame, each: int) -> DataFrame:
     """About ``each`` distinct texts of every language, chosen by a hash of the
     text whose limit follows from how many distinct texts there are."""
     keyed = labelled.select("lang", "text", F.xxhash64("text").alias("key"))
-    sizes = keyed.groupBy("lang").agg(F.approx_count_distinct("key").alias("n"))
+    sizes = lookup_side(keyed.groupBy("lang").agg(F.approx_count_distinct("key").alias("n")))
     part = F.pmod(F.xxhash64("key"), F.lit(1 << 30)) / (1 << 30)
     return (keyed.join(sizes, "lang").where(part * F.col("n") <= each)
             .dropDuplicates(["lang", "key"]))
