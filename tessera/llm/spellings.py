@@ -202,7 +202,10 @@ def _draw_cells(words: DataFrame, rules: SpellingRules) -> tuple[dict[int, Lette
     for cells that no letter count can split further."""
     @F.pandas_udf("binary")
     def counted(batch: pd.Series) -> pd.Series:
-        return batch.map(lambda w: letter_counts(letter_rows(pd.Series([w]))).tobytes())
+        out = pd.Series(index=batch.index, dtype=object)
+        for _, group in batch.groupby(batch.str.len()):
+            out[group.index] = [row.tobytes() for row in letter_counts(letter_rows(group)).T]
+        return out
 
     total = words.count()
     share = min(1.0, rules.sample / max(1, total))
@@ -277,6 +280,7 @@ def group_spellings(words: DataFrame, rules: SpellingRules = SpellingRules()) ->
     forms = judged.where("form is not null").select("word", F.col("form").alias("root"))
     for _ in range(math.ceil(math.log2(1 + math.log(most, max(2, rules.ratio))))):
         further = forms.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        forms = forms.join(further, "root", "left").select("word", F.coalesce("next", "root").alias("root"))
+        forms = cut_lineage(forms.join(further, "root", "left")
+                            .select("word", F.coalesce("next", "root").alias("root")))
     return judged.join(forms, "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
