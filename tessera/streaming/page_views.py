@@ -1,10 +1,9 @@
 """Streaming page views per event day and page.
 
 The event day is the UTC calendar day of ``ts`` (epoch milliseconds), which
-for late rows differs from the day they were logged.  Counts live in the
-state store of the checkpoint and no watermark is set, so a row arriving
-any time later still updates its day; each micro-batch writes the updated
-(event_date, page_id, n) rows to ``<output>/epoch=<id>``.
+for late rows differs from the day they were logged.  Each micro-batch is
+counted on its own and readers add the counts up, so a row arriving any time
+later still counts for its day and no state has to be kept for old days.
 """
 
 from __future__ import annotations
@@ -13,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tessera.streaming.word_counts import DEFAULT_TRIGGER, epoch_writer, read_latest_totals
+from tessera.streaming.results import KeptResult, sums
+from tessera.streaming.word_counts import DEFAULT_TRIGGER
 
 MILLIS_PER_DAY = 86_400_000
 
@@ -31,17 +31,23 @@ def page_view_counts(logs: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n")))
 
 
+def page_view_result(output: str, every: int = 1000) -> KeptResult:
+    return KeptResult(output.rstrip("/"), sums(["event_date", "page_id"], ["n"]), every)
+
+
 def start_page_view_counts(logs: DataFrame, output: str, checkpoint: str,
-                           trigger: dict | None = None) -> StreamingQuery:
-    """Start counting page views; updated counts go to ``output``."""
-    return (page_view_counts(logs).writeStream.outputMode("update")
-            .foreachBatch(epoch_writer(output, lambda b: b))
+                           trigger: dict | None = None, every: int = 1000) -> StreamingQuery:
+    """Start counting page views into ``output``, with a new base after
+    ``every`` batches."""
+    kept = page_view_result(output, every)
+    return (logs.writeStream.foreachBatch(lambda batch, epoch: kept.write(page_view_counts(batch), epoch))
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or DEFAULT_TRIGGER)).start())
 
 
 def read_page_view_counts(spark: SparkSession, output: str) -> DataFrame:
-    return read_latest_totals(spark, output, ["event_date", "page_id"])
+    """(event_date, page_id, n) as of the last finished batch."""
+    return page_view_result(output).read(spark)
 
 
 def stream_page_views_from_tables(spark: SparkSession, folder: str) -> DataFrame:

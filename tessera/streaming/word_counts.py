@@ -1,48 +1,43 @@
 """Streaming word counts.
 
 * :func:`start_per_second_counts` counts tokens per whole UTC second of
-  arrival.  Each micro-batch is aggregated on its own (no state store) and
-  written to ``<output>/epoch=<id>``, replacing that epoch's folder if the
-  batch is replayed after a failure; a second that straddles two
-  micro-batches is summed when the counts are read.
+  arrival.  Each micro-batch is aggregated on its own (no state store); a
+  second that straddles two micro-batches is summed when the counts are read.
 * :func:`start_running_totals` keeps a running count per token in the state
-  store of the checkpoint and writes each micro-batch's updated totals the
-  same way; the latest epoch of a token holds its current total.
+  store of the checkpoint and writes each micro-batch's updated totals; the
+  latest of a token is its current total.
 * :func:`start_batch_preview` prints the ten most frequent tokens of every
   micro-batch on the driver.
 
 All queries keep progress in ``checkpoint``; restarting with the same
-checkpoint resumes after the last committed batch.  Each micro-batch writes
-one epoch folder; :func:`compact_snapshot` writes the current results as a
-single snapshot for readers.
+checkpoint resumes after the last committed batch.  Counts are kept as a base
+and later changes (:mod:`tessera.streaming.results`), so reading them takes as
+long after months as on the first day.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tessera.functions.text import space_tokens
+from tessera.streaming.results import KeptResult, latest, sums
 
 # Counts are keyed by arrival second (or event day), not by micro-batch, so
-# the trigger interval changes only latency and the number of epoch folders
+# the trigger interval changes only latency and the number of folders written
 # (one per micro-batch): a one-minute trigger writes 1,440 a day, a
 # one-second trigger 86,400.  Pass {"processingTime": "1 second"} for
 # second-level latency.
 DEFAULT_TRIGGER = {"processingTime": "1 minute"}
 
 
-def epoch_writer(output: str, transform: Callable[[DataFrame], DataFrame]):
-    """A ``foreachBatch`` function writing ``transform(batch)`` to
-    ``<output>/epoch=<id>``; a replayed epoch replaces its own folder."""
-    base = output.rstrip("/")
+def per_second_result(output: str, every: int = 1000) -> KeptResult:
+    return KeptResult(output.rstrip("/"), sums(["batch_start", "word"], ["n"]), every)
+
 
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        transform(batch).write.mode("overwrite").parquet(f"{base}/epoch={epoch_id}")
-    return write
+def totals_result(output: str, every: int = 1000) -> KeptResult:
+    return KeptResult(output.rstrip("/"), latest(["word"], ["n"]), every)
 
 
 def per_second_batch_counts(lines: DataFrame, time_col: str = "arrived_at",
@@ -55,44 +50,43 @@ def per_second_batch_counts(lines: DataFrame, time_col: str = "arrived_at",
 
 def start_per_second_counts(lines: DataFrame, output: str, checkpoint: str,
                             trigger: dict | None = None, time_col: str = "arrived_at",
-                            line_col: str = "line") -> StreamingQuery:
-    """Start counting tokens per arrival second into ``output``."""
-    def count(batch: DataFrame) -> DataFrame:
-        return per_second_batch_counts(batch, time_col, line_col)
-
+                            line_col: str = "line", every: int = 1000) -> StreamingQuery:
+    """Start counting tokens per arrival second into ``output``, with a new
+    base after ``every`` batches."""
+    kept = per_second_result(output, every)
     return (lines.writeStream
-            .foreachBatch(epoch_writer(output, count))
+            .foreachBatch(lambda batch, epoch: kept.write(per_second_batch_counts(batch, time_col, line_col), epoch))
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or DEFAULT_TRIGGER)).start())
 
 
 def read_per_second_counts(spark: SparkSession, output: str) -> DataFrame:
-    """Final (batch_start, word, n) from the written epochs."""
-    return (spark.read.parquet(output).groupBy("batch_start", "word")
-            .agg(F.sum("n").cast("long").alias("n")))
+    """(batch_start, word, n) as of the last finished batch."""
+    return per_second_result(output).read(spark)
 
 
 def start_running_totals(lines: DataFrame, output: str, checkpoint: str,
-                         trigger: dict | None = None, line_col: str = "line") -> StreamingQuery:
-    """Start keeping running token totals; updated totals go to ``output``."""
+                         trigger: dict | None = None, line_col: str = "line",
+                         every: int = 1000) -> StreamingQuery:
+    """Start keeping running token totals; updated totals go to ``output``, with
+    a new base after ``every`` batches."""
     totals = (lines.select(F.explode(space_tokens(line_col)).alias("word"))
               .groupBy("word").agg(F.count(F.lit(1)).alias("n")))
     return (totals.writeStream.outputMode("update")
-            .foreachBatch(epoch_writer(output, lambda b: b))
+            .foreachBatch(totals_result(output, every).write)
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or DEFAULT_TRIGGER)).start())
 
 
-def read_latest_totals(spark: SparkSession, output: str, keys: list[str]) -> DataFrame:
-    """Per key, the value of ``n`` written by the latest epoch."""
-    written = spark.read.parquet(output)
-    return written.groupBy(*keys).agg(F.max_by("n", "epoch").cast("long").alias("n"))
+def read_running_totals(spark: SparkSession, output: str) -> DataFrame:
+    """(word, n) as of the last finished batch."""
+    return totals_result(output).read(spark)
 
 
 def compact_snapshot(counts: DataFrame, into: str) -> DataFrame:
     """Write the current final counts (e.g. from :func:`read_per_second_counts`
-    or :func:`read_latest_totals`) as one Parquet snapshot at ``into`` and
-    return it read back; readers of the snapshot no longer list every epoch."""
+    or :func:`read_running_totals`) as one Parquet snapshot at ``into`` and
+    return it read back; the snapshot does not change while the stream goes on."""
     counts.write.mode("errorifexists").parquet(into)
     return counts.sparkSession.read.parquet(into)
 
@@ -150,7 +144,7 @@ def stream_word_totals_from_tables(spark: SparkSession, folder: str) -> DataFram
     out, ckpt = scratch_path(spark, "word-totals-out"), scratch_path(spark, "word-totals-ckpt")
     lines = text_line_stream(spark, folder, "text_lines.parquet")
     drain_query(start_running_totals(lines, out, ckpt, {"availableNow": True}))
-    return read_latest_totals(spark, out, ["word"])
+    return read_running_totals(spark, out)
 
 
 def stream_batch_preview_from_tables(spark: SparkSession, folder: str) -> DataFrame:

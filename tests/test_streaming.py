@@ -70,7 +70,7 @@ def test_running_totals_equal_batch_word_count(spark, scratch):
         write_batch(spark, src, f"b{i}", rows, TEXT_LINE_SCHEMA)
         drain(word_counts.start_running_totals(text_line_stream(spark, src, max_files_per_trigger=1),
                                                out, ckpt, DRAIN))
-    got = {r.word: r.n for r in word_counts.read_latest_totals(spark, out, ["word"]).collect()}
+    got = {r.word: r.n for r in word_counts.read_running_totals(spark, out).collect()}
     assert got == dict(Counter(w for s in all_lines for w in jvm_tokens(s)))
 
 
@@ -126,13 +126,16 @@ def test_running_totals_with_rocksdb_state(spark, scratch):
                                                    out, ckpt, DRAIN))
     finally:
         spark.conf.set(key, before)
-    got = {r.word: r.n for r in word_counts.read_latest_totals(spark, out, ["word"]).collect()}
+    got = {r.word: r.n for r in word_counts.read_running_totals(spark, out).collect()}
     assert got == {"a": 2, "b": 2, "c": 1}
 
 
 def test_replayed_batch_replaces_its_output(spark, scratch):
     lines = spark.createDataFrame([(1, "f", t(0), "a a b")], TEXT_LINE_SCHEMA)
-    write = word_counts.epoch_writer(f"{scratch}/out", word_counts.per_second_batch_counts)
+    def write(batch, epoch):
+        kept.write(word_counts.per_second_batch_counts(batch), epoch)
+
+    kept = word_counts.per_second_result(f"{scratch}/out")
     write(lines, 0)
     write(lines, 0)  # the same epoch again, as after a failure before the commit
     write(spark.createDataFrame([(2, "f", t(0, 5), "a")], TEXT_LINE_SCHEMA), 1)
@@ -159,7 +162,10 @@ def test_page_views_keep_rows_however_late(spark, scratch):
 
 
 def test_compact_snapshot_equals_epoch_reading(spark, scratch):
-    write = word_counts.epoch_writer(f"{scratch}/out", word_counts.per_second_batch_counts)
+    def write(batch, epoch):
+        kept.write(word_counts.per_second_batch_counts(batch), epoch)
+
+    kept = word_counts.per_second_result(f"{scratch}/out")
     write(spark.createDataFrame([(1, "f", t(0), "a b a")], TEXT_LINE_SCHEMA), 0)
     write(spark.createDataFrame([(2, "f", t(0, 9), "a")], TEXT_LINE_SCHEMA), 1)
     live = word_counts.read_per_second_counts(spark, f"{scratch}/out")
