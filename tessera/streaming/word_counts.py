@@ -3,6 +3,8 @@
 * :func:`start_per_second_counts` counts tokens per whole UTC second of
   arrival.  Each micro-batch is aggregated on its own (no state store); a
   second that straddles two micro-batches is summed when the counts are read.
+* :func:`start_interval_counts` does the same for longer intervals and prints
+  the most frequent tokens, as suits lines from a socket.
 * :func:`start_running_totals` keeps a running count per token in the state
   store of the checkpoint and writes each micro-batch's updated totals; the
   latest of a token is its current total.
@@ -65,6 +67,36 @@ def read_per_second_counts(spark: SparkSession, output: str) -> DataFrame:
     return per_second_result(output).read(spark)
 
 
+def interval_batch_counts(lines: DataFrame, seconds: int) -> DataFrame:
+    """Token counts of one batch per interval of arrival; intervals begin at
+    whole multiples of ``seconds`` since 1970."""
+    start = F.timestamp_seconds(F.floor(F.unix_micros("arrived_at") / (seconds * 1_000_000)) * seconds)
+    return (lines.select(start.alias("batch_start"), F.explode(space_tokens("line")).alias("word"))
+            .groupBy("batch_start", "word").agg(F.count(F.lit(1)).alias("n")))
+
+
+def start_interval_counts(lines: DataFrame, output: str, checkpoint: str, seconds: int = 5,
+                          trigger: dict | None = None, show: int = 10, every: int = 1000) -> StreamingQuery:
+    """Start counting the tokens of each interval of ``seconds`` into ``output``.
+
+    ``lines`` has ``line`` and ``arrived_at``, from a socket
+    (:func:`tessera.streaming.sources.socket_line_stream`) or any other source.
+    Batches start once per interval; after each, the ``show`` most frequent
+    tokens of its newest interval are printed on the driver.  Read the counts
+    with :func:`read_per_second_counts`.
+    """
+    kept = per_second_result(output, every)
+
+    def count(batch: DataFrame, epoch: int) -> None:
+        counts = interval_batch_counts(batch, seconds).persist()
+        kept.write(counts, epoch)
+        counts.orderBy(F.desc("batch_start"), F.desc("n"), "word").limit(show).show(show, truncate=False)
+        counts.unpersist()
+
+    return (lines.writeStream.foreachBatch(count).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"processingTime": f"{seconds} seconds"})).start())
+
+
 def start_running_totals(lines: DataFrame, output: str, checkpoint: str,
                          trigger: dict | None = None, line_col: str = "line",
                          every: int = 1000) -> StreamingQuery:
@@ -137,6 +169,17 @@ def stream_word_count_from_tables(spark: SparkSession, folder: str) -> DataFrame
     return read_per_second_counts(spark, out)
 
 
+def stream_socket_word_count_from_tables(spark: SparkSession, folder: str, seconds: int = 5) -> DataFrame:
+    """Interval counts of the text lines, which stand in for a socket's."""
+    from tessera.session import scratch_path
+    from tessera.streaming.sources import text_line_stream
+
+    out, ckpt = scratch_path(spark, "interval-count-out"), scratch_path(spark, "interval-count-ckpt")
+    lines = text_line_stream(spark, folder, "text_lines.parquet")
+    drain_query(start_interval_counts(lines, out, ckpt, seconds, {"availableNow": True}))
+    return read_per_second_counts(spark, out)
+
+
 def stream_word_totals_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     from tessera.session import scratch_path
     from tessera.streaming.sources import text_line_stream
@@ -176,3 +219,13 @@ FROM (SELECT unnest(CASE WHEN line = '' THEN [''] WHEN rtrim(line, ' ') = '' THE
       FROM text_lines)
 GROUP BY word
 """
+
+STREAM_SOCKET_WORD_COUNT_SQL = """
+SELECT CAST(time_bucket(INTERVAL 5 SECONDS, arrived_at AT TIME ZONE 'UTC', TIMESTAMP '1970-01-01') AS TIMESTAMP)
+         AS batch_start, word, count(*) AS n
+FROM (SELECT arrived_at,
+             unnest(CASE WHEN line = '' THEN [''] WHEN rtrim(line, ' ') = '' THEN []::VARCHAR[]
+                         ELSE string_split(rtrim(line, ' '), ' ') END) AS word
+      FROM text_lines)
+GROUP BY 1, 2
+"""

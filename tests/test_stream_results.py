@@ -5,10 +5,11 @@ import os
 
 import pytest
 
-from tessera.streaming import page_views
+from tessera.streaming import movie_scores, page_views, sources, word_counts
 from tessera.streaming.results import KeptResult, latest, sums
 from tessera.streaming.sources import PAGE_LOG_SCHEMA, page_log_stream
-from tests.test_streaming import DRAIN, drain, write_batch
+from tests.sql_check import assert_same_rows
+from tests.test_streaming import DRAIN, drain, t, write_batch
 
 
 def changes(spark, **counts):
@@ -59,3 +60,43 @@ def test_late_rows_and_restarts_after_a_merge(spark, scratch, every):
                                                 f"{scratch}/out", f"{scratch}/ckpt", DRAIN, every=every))
     got = {r.event_date: r.n for r in page_views.read_page_view_counts(spark, f"{scratch}/out").collect()}
     assert got == {day: 6, day - dt.timedelta(40): 2, day - dt.timedelta(1): 2}
+
+
+def test_newer_ratings_replace_older_ones(spark, scratch):
+    src = f"{scratch}/in"
+    os.makedirs(src)
+    batches = [[(1, 7, 3.0, 100), (2, 7, 5.0, 100), (3, 8, None, 5)],
+               [(1, 7, 4.0, 200), (2, 7, 1.0, 50), (2, 7, None, 100)],  # newer, late, tied with null
+               [(1, 7, 4.0, 200), (3, 8, 2.0, 4)],                      # repeated, late
+               [(2, 7, None, 300)]]
+    want = [{7: (2, 4.0), 8: (1, None)}, {7: (2, 4.5), 8: (1, None)}, {7: (2, 4.5), 8: (1, None)},
+            {7: (2, 4.0), 8: (1, None)}]
+    for i, (batch, scores) in enumerate(zip(batches, want)):
+        write_batch(spark, src, f"b{i}", batch, movie_scores.RATING_COLUMNS)
+        stream = sources.parquet_stream(spark, src, movie_scores.RATING_COLUMNS)
+        drain(movie_scores.start_movie_scores(stream, f"{scratch}/out", f"{scratch}/ckpt", DRAIN, every=2))
+        got = movie_scores.read_movie_scores(spark, f"{scratch}/out").collect()
+        assert {r.movie_id: (r.n_users, r.avg_rating) for r in got} == scores
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_streams_equal_sql(spark, data_root, name):
+    folder = os.path.join(data_root, name)
+    assert_same_rows(movie_scores.stream_movie_scores_from_tables(spark, folder), folder,
+                     movie_scores.STREAM_MOVIE_SCORES_SQL)
+    assert_same_rows(word_counts.stream_socket_word_count_from_tables(spark, folder), folder,
+                     word_counts.STREAM_SOCKET_WORD_COUNT_SQL)
+
+
+def test_intervals_print_their_most_frequent_words(spark, scratch, capsys):
+    src = f"{scratch}/in"
+    os.makedirs(src)
+    write_batch(spark, src, "b0", [(1, "f", t(4, 999_999), "old"), (2, "f", t(5), "x y"), (3, "f", t(9), "x\nz")],
+                sources.TEXT_LINE_SCHEMA)
+    drain(word_counts.start_interval_counts(sources.text_line_stream(spark, src), f"{scratch}/out",
+                                            f"{scratch}/ckpt", 5, DRAIN, show=3))
+    printed = capsys.readouterr().out
+    assert "|x " in printed and "old" not in printed
+    assert sorted((r.batch_start.second, r.word, r.n) for r in
+                  word_counts.read_per_second_counts(spark, f"{scratch}/out").collect()) == [
+        (0, "old", 1), (5, "x", 1), (5, "x\nz", 1), (5, "y", 1)]
