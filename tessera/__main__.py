@@ -45,7 +45,7 @@ def file_jobs() -> dict[str, tuple[str, Callable[..., DataFrame]]]:
         "high_scorer_profiles": ("SCORES_JSON PEOPLE_PARQUET NEW_FOLDER", lambda spark, scores, folk, out:
                                  high_scorers.save_high_scorer_profiles(spark, scores, spark.read.parquet(folk), out)),
         "warehouse_high_scorers": ("PEOPLE_TEXT SCORES_TEXT DATABASE", high_scorers.warehouse_high_scorers),
-        "page_log_ingest": ("LINES TABLE REJECTS", log_ingest.ingest_page_logs),
+        "page_log_ingest": ("LINES TABLE", log_ingest.ingest_page_logs),
         "als_recommend_all": ("RATINGS_LINES MOVIES_LINES REPORTS", lambda spark, ratings, movies, out:
                               recommender.run_recommender(
                                   spark, ratings, delimited.read_colon_movies(spark, movies), out)[1]),

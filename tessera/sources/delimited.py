@@ -18,6 +18,8 @@ Two policies handle the rest:
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -59,16 +61,18 @@ def unescape(text: Column) -> Column:
     return F.array_join(F.transform(F.split(text, literal_separator("\\\\"), -1), plain), "\\")
 
 
-def parse_fields(lines: DataFrame, schema: T.StructType, sep: str, text_col: str):
+def parse_fields(lines: DataFrame, schema: T.StructType, sep: str, text_col: str,
+                 keep: Iterable[str] = ()):
     """Split and convert ``lines`` by ``schema``.
 
-    Returns the split lines (columns ``_line`` and ``_parts``), the typed
-    field columns to select from them, and the well-formed condition.
+    Returns the split lines (columns ``_line`` and ``_parts``, and those to
+    ``keep``), the typed field columns to select from them, and the well-formed
+    condition.
     """
     parts = F.split(F.col(text_col), literal_separator(sep), -1)
     # Splitting through a one-row generator evaluates the split once per line:
     # filters on the fields cannot be pushed below a generator and re-split.
-    parsed = lines.select(F.inline(F.array(F.struct(F.col(text_col).alias("_line"),
+    parsed = lines.select(*keep, F.inline(F.array(F.struct(F.col(text_col).alias("_line"),
                                                     parts.alias("_parts")))))
     fields, checks = [], [F.size("_parts") == F.lit(len(schema.fields))]
     for i, field in enumerate(schema.fields):

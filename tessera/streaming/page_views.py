@@ -8,22 +8,14 @@ later still counts for its day and no state has to be kept for old days.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tessera.functions.dates import utc_event_date
 from tessera.streaming.results import KeptResult, sums
 from tessera.streaming.word_counts import DEFAULT_TRIGGER
 
-MILLIS_PER_DAY = 86_400_000
-
-
-def utc_event_date(ts_millis: Column | str) -> Column:
-    """UTC calendar date of epoch milliseconds, independent of session time zone."""
-    ts = F.col(ts_millis) if isinstance(ts_millis, str) else ts_millis
-    return F.date_from_unix_date(F.floor(ts / F.lit(MILLIS_PER_DAY)).cast("int"))
-
-
 def page_view_counts(logs: DataFrame) -> DataFrame:
     """(event_date, page_id, n) over exact 'View' rows with a page id."""
     views = logs.filter((F.col("action") == F.lit("View")) & F.col("page_id").isNotNull())

@@ -1,4 +1,5 @@
 import datetime as dt
+import glob
 import os
 
 import pytest
@@ -118,10 +119,10 @@ def test_delimited_export_and_ingest_round_trip(spark, scratch):
     lines = sorted(r.line for r in files.read_lines(spark, out).collect())
     assert lines == ["2026-12-01\t1\t\t5\tsearch\t View", "2026-12-02\t2\t7\t\t\tRegister"]
     write_text(f"{scratch}/tsv-junk", ["logs.tsv"])
-    table = ingest_page_logs(spark, f"{scratch}/tsv*", f"{scratch}/table", f"{scratch}/rejects")
+    table = ingest_page_logs(spark, f"{scratch}/tsv*", f"{scratch}/table")
     assert sorted(map(tuple, table.collect()), key=str) == sorted(map(tuple, logs.collect()), key=str)
-    assert [r.line for r in read_rejects(spark, f"{scratch}/rejects").collect()] == ["logs.tsv"]
-    folders = sorted(d for d in os.listdir(f"{scratch}/table") if d.startswith("log_date="))
+    assert [r.line for r in read_rejects(spark, f"{scratch}/table").collect()] == ["logs.tsv"]
+    folders = sorted(os.path.basename(d) for d in glob.glob(f"{scratch}/table/rows/*/*/log_date=2*"))
     assert folders == ["log_date=2026-12-01", "log_date=2026-12-02"]
     pruned = table.filter(F.col("log_date") == dt.date(2026, 12, 2))
     assert "PartitionFilters: [isnotnull(log_date" in pruned._jdf.queryExecution().executedPlan().toString()
@@ -168,11 +169,9 @@ def test_shuffle_sizing():
 def test_ingest_caps_rows_per_file(spark, scratch):
     lines = [f"2026-12-01\t{i}\t{i}\t1\tsearch\tView" for i in range(25)]
     path = write_text(f"{scratch}/in", lines)
-    table = ingest_page_logs(spark, path, f"{scratch}/t", f"{scratch}/r", max_records_per_file=10)
+    table = ingest_page_logs(spark, path, f"{scratch}/t", max_records_per_file=10)
     assert table.count() == 25
-    day = f"{scratch}/t/log_date=2026-12-01"
-    files = [f for load in os.listdir(day) for f in os.listdir(f"{day}/{load}") if f.endswith(".parquet")]
-    assert len(files) == 3
+    assert len(glob.glob(f"{scratch}/t/rows/*/*/log_date=2026-12-01/*.parquet")) == 3
 
 
 def test_later_loads_keep_earlier_rows_and_rejects(spark, scratch):
@@ -180,9 +179,9 @@ def test_later_loads_keep_earlier_rows_and_rejects(spark, scratch):
     first = write_text(f"{scratch}/a", [line.format(1), "a.tsv"])
     second = write_text(f"{scratch}/b", [line.format(2), "b.tsv"])
     for path in (first, second, first):
-        table = ingest_page_logs(spark, path, f"{scratch}/t", f"{scratch}/r")
+        table = ingest_page_logs(spark, path, f"{scratch}/t")
     assert sorted(r.ts for r in table.collect()) == [1, 2]
-    assert sorted(r.line for r in read_rejects(spark, f"{scratch}/r").collect()) == ["a.tsv", "b.tsv"]
+    assert sorted(r.line for r in read_rejects(spark, f"{scratch}/t").collect()) == ["a.tsv", "b.tsv"]
 
 
 def test_csv_columns_are_found_by_header_name(spark, scratch):

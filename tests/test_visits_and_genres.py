@@ -52,9 +52,9 @@ def test_escaped_log_fields_and_repeated_loads(spark, scratch):
         with open(f"{scratch}/in/{name}", "w") as f:
             f.write(f"2026-12-01\t1\t2\t3\t{channel}\tView\nbad {name}\n")
     for name in ("a", "b", "a"):
-        table = ingest_page_logs(spark, f"{scratch}/in/{name}", f"{scratch}/t", f"{scratch}/r", escaped=True)
+        table = ingest_page_logs(spark, f"{scratch}/in/{name}", f"{scratch}/t", escaped=True)
     assert sorted(r.channel for r in table.collect()) == ["plain", "x\ty\\n"]
-    assert sorted(r.line for r in read_rejects(spark, f"{scratch}/r").collect()) == ["bad a", "bad b"]
+    assert sorted(r.line for r in read_rejects(spark, f"{scratch}/t").collect()) == ["bad a", "bad b"]
 
 
 def test_unescape_reads_escapes_from_the_left(spark):
