@@ -14,10 +14,13 @@ from dataclasses import dataclass, field
 from pyspark import StorageLevel
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tessera.operators import fold_in
 from tessera.operators import recommend as rec
 from tessera.operators.ratings import user_history_titles
 from tessera.sources.delimited import read_colon_ratings
+from tessera.session import checkpoint_root, scratch_path
 from tessera.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -106,6 +109,22 @@ def run_recommender(spark: SparkSession, colon_ratings_path: str, movies: DataFr
     return job, recommendations
 
 
+def update_users(spark: SparkSession, model_path: str, ratings: DataFrame, since: int, new_path: str,
+                 settings: rec.FactorSettings = rec.FactorSettings(), n: int = 10) -> DataFrame:
+    """Refresh the lists of all users who rated at or after ``since`` without
+    training again, new users included.
+
+    The model saved at ``model_path`` is left as it is; one with the new user
+    factors is saved at ``new_path``, a new folder.  Returns ``user_id,
+    n_ratings, mse, recommendations`` for each refreshed user.
+    """
+    checkpoint_root(spark)
+    users = fold_in.changed_users(ALSModel.load(model_path), ratings, since, settings).checkpoint()
+    model = fold_in.save_updated(model_path, new_path, users)
+    return (users.select(F.col("user_id").cast("long"), "n_ratings", "mse")
+            .join(fold_in.refreshed_lists(model, users, n), "user_id"))
+
+
 # --- jobs over a table folder ---------------------------------------------
 # Each call fits its own model, so it always reflects the tables as they are.
 # To take several outputs from one fit, hold a RecommenderJob.
@@ -143,3 +162,12 @@ def als_holdout_mse_from_tables(spark: SparkSession, folder: str,
                                 cutoff: int = 1782864000, seed: int = 42) -> DataFrame:
     return rec.holdout_mse(read_table(spark, folder, "ratings"), cutoff,
                            rec.FactorSettings(seed=seed))
+
+
+def als_update_users_from_tables(spark: SparkSession, folder: str,
+                                 cutoff: int = 1782864000, seed: int = 42) -> DataFrame:
+    """Train on ratings before ``cutoff``, then refresh users who rated later."""
+    ratings, settings = read_table(spark, folder, "ratings"), rec.FactorSettings(seed=seed)
+    trained = scratch_path(spark, "trained-model")
+    rec.fit_factors(rec.training_rows(ratings.where(F.col("rated_at") < cutoff)), settings).save(trained)
+    return update_users(spark, trained, ratings, cutoff, scratch_path(spark, "updated-model"), settings)
