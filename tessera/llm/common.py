@@ -15,16 +15,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def row_key() -> Column:
+def row_key(*also: str) -> Column:
     """Identifies a document row by its id and its text, so that rows which
-    share an id, or have none, are still told apart.  Never null."""
-    return F.struct("doc_id", F.xxhash64("text").alias("text_key"))
+    share an id, or have none, are still told apart, and by the columns
+    ``also``.  Never null."""
+    return F.struct("doc_id", F.xxhash64("text").alias("text_key"), *also)
 
 
-def drop_rows(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+def drop_rows(docs: DataFrame, rejected: DataFrame, *also: str) -> DataFrame:
     """``docs`` without the rows whose :func:`row_key` is in ``rejected``,
     a table with the one column ``rejected_key``."""
-    return docs.join(rejected.distinct(), row_key() == F.col("rejected_key"), "left_anti")
+    return docs.join(rejected.distinct(), row_key(*also) == F.col("rejected_key"), "left_anti")
 
 
 # Rows of a few numbers each; their hash table stays below about 100 MB.

@@ -52,20 +52,26 @@ def with_leaf(docs: DataFrame, targets: MixTargets) -> DataFrame:
 
 
 def _share_out(leaves: DataFrame, targets: MixTargets) -> DataFrame:
-    """Add ``budget`` to ``leaves`` (``_leaf, tokens``), from the root down."""
+    """Add ``budget`` to ``leaves`` (``_leaf, tokens``), from the root down.
+    Leaves in a branch of weight 0 are left out, so they give no room either."""
     listed = F.create_map(*[F.lit(x) for item in targets.weights.items()
                             for x in (item[0], float(item[1]))]) if targets.weights else None
+
+    def weight_at(depth: int) -> Column:
+        name = F.concat_ws("/", *[F.coalesce(F.col("_leaf")[x], F.lit("")) for x in LEVELS[:depth]])
+        return F.coalesce(F.try_element_at(listed, name), F.lit(1.0)) if listed is not None else F.lit(1.0)
+
+    for depth in range(1, len(LEVELS) + 1):
+        leaves = leaves.where(weight_at(depth) > 0)
     total = F.lit(targets.tokens) if targets.tokens is not None else F.sum("tokens").over(Window.partitionBy())
     shared = leaves.select("*", total.cast("double").alias("budget"))
     for depth, level in enumerate(LEVELS, 1):
         path = [F.col("_leaf")[x] for x in LEVELS[:depth]]
-        name = F.concat_ws("/", *[F.coalesce(p, F.lit("")) for p in path])
-        weight = F.coalesce(F.try_element_at(listed, name), F.lit(1.0)) if listed is not None else F.lit(1.0)
         parent = [F.col("node")[x] for x in LEVELS[:depth - 1]]
         nodes = (shared.groupBy(F.struct(*[p.alias(x) for p, x in zip(path, LEVELS)]).alias("node"),
-                                weight.alias("weight"))
+                                weight_at(depth).alias("weight"))
                  .agg((F.sum("tokens") * targets.max_epochs).cast("double").alias("room"),
-                      F.first("budget").alias("above")).where("weight > 0"))
+                      F.first("budget").alias("above")))
         # Siblings fill up in order of room per weight; the level reached by
         # the others is the highest that any point of that order gives.
         order = Window.partitionBy(*parent).orderBy(F.col("room") / F.col("weight"), "node")

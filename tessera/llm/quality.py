@@ -210,9 +210,11 @@ def judge_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> Da
 
 
 def keep_good(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """The rows of ``docs`` that are kept, with their columns as they are."""
+    """The rows of ``docs`` that are kept, with their columns as they are.  A
+    text that two sources share can be good in one and rejected in the other."""
     rejected = judge_documents(docs, rules).where(~F.col("kept"))
-    return drop_rows(docs, rejected.select(F.struct("doc_id", "text_key").alias("rejected_key")))
+    return drop_rows(docs, rejected.select(F.struct("doc_id", "text_key", "lang", "source").alias("rejected_key")),
+                     "lang", "source")
 
 
 def quality_from_tables(spark: SparkSession, folder: str) -> DataFrame:

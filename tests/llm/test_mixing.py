@@ -87,3 +87,11 @@ def test_odd_rows(spark):
     assert sorted((r.doc_id or 0, r.n_tokens, r.domain) for r in mixed.collect()) == [
         (0, 2, "short"), (5, 2, "short"), (5, 2, "short"), (6, 5000, "long")]
     assert mixing.mix(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_branches_of_weight_zero_give_no_room(spark):
+    docs = documents(spark, {("en", "a"): 60, ("en", "b"): 500, ("de", "a"): 300})
+    targets = mixing.MixTargets({"short/en/b": 0}, tokens=2000, max_epochs=1)
+    got = tokens_by_source(mixing.mix(docs, targets))
+    assert set(got) == {("en", "a"), ("de", "a")} and got["en", "a"] == 600
+    assert 1390 <= got["de", "a"] <= 1400

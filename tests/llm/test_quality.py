@@ -63,3 +63,14 @@ def test_labelled_documents(spark, data_root):
     found = {(r.quality, r.kept): r["count"] for r in judged.groupBy("quality", "kept").count().collect()}
     assert found.get((1, False), 0) <= 0.002 * found[1, True]
     assert found.get((0, True), 0) <= 0.02 * found[0, False]
+
+
+def test_rows_are_dropped_by_their_own_verdict(spark):
+    """One text is usual in one source and an outlier in the other."""
+    rng = random.Random(6)
+    signs = [" ".join(w + "##" for w in prose(rng).split()) for _ in range(301)]
+    rows = [(i, signs[i], "en", "signs", None) for i in range(300)]
+    rows += [(1000 + i, prose(rng), "en", "plain", None) for i in range(300)]
+    twice = [(5000, signs[300], "en", source, source) for source in ("signs", "plain")]
+    kept = quality.keep_good(spark.createDataFrame(rows + twice, SCHEMA)).where("doc_id = 5000").collect()
+    assert [r.counts for r in kept] == ["signs"]
