@@ -18,13 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    from tessera.operators import logs, people, ratings, scores, text, udf
-    from tessera.plans import rating_report, recommender
+    from tessera.operators import genres, logs, people, ratings, scores, sql_reports, text, udf
+    from tessera.plans import active_users, model_selection, rating_report, recommender
     from tessera.sources import files, sinks
-    from tessera.streaming import page_views, word_counts
+    from tessera.streaming import movie_scores, page_views, word_counts
     table = {}
-    for module in (ratings, text, people, scores, logs, udf, recommender, rating_report,
-                   word_counts, page_views, files, sinks):
+    for module in (ratings, genres, sql_reports, text, people, scores, logs, active_users, udf, recommender,
+                   model_selection, rating_report, word_counts, page_views, movie_scores, files, sinks):
         for name in dir(module):
             if name.endswith("_from_tables"):
                 table[name[: -len("_from_tables")]] = getattr(module, name)

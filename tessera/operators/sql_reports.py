@@ -9,6 +9,8 @@ DataFrame functions identically; the tests check that they agree.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,6 +24,24 @@ def run_sql(spark: SparkSession, statement: str, args: dict | None = None,
     return spark.sql(statement, args=args or None, **views)
 
 
+@contextmanager
+def named_views(spark: SparkSession, tables: dict[str, DataFrame]) -> Iterator[None]:
+    """Let statements name ``tables`` plainly.  Names are looked up when a
+    statement is given to Spark, so its result stays usable afterwards, when
+    temporary views that the session had under these names are back."""
+    before = {t.name: spark.table(t.name) for t in spark.catalog.listTables() if t.isTemporary and t.name in tables}
+    try:
+        for name, table in tables.items():
+            table.createOrReplaceTempView(name)
+        yield
+    finally:
+        for name in tables:
+            if name in before:
+                before[name].createOrReplaceTempView(name)
+            else:
+                spark.catalog.dropTempView(name)
+
+
 def user_ratings_sql(ratings: DataFrame, user: int = 338) -> DataFrame:
     return run_sql(ratings.sparkSession,
                    "SELECT user_id, movie_id, rating, rated_at FROM {ratings} WHERE user_id = :user",
@@ -66,10 +86,10 @@ def daily_page_views_sql(logs: DataFrame, as_of: str | dt.date = "2026-12-16") -
 # Which movies users of an age band favour.
 FAVOURITES_BY_AGE = """
 WITH picked AS (
-    SELECT movie_id, count(*) AS n, avg(rating) AS avg_rating FROM {ratings}
-    WHERE user_id IN (SELECT user_id FROM {users} WHERE age BETWEEN :lo AND :hi)
+    SELECT movie_id, count(*) AS n, avg(rating) AS avg_rating FROM ratings
+    WHERE user_id IN (SELECT user_id FROM users WHERE age BETWEEN :lo AND :hi)
     GROUP BY movie_id),
-titles AS (SELECT movie_id, max(title) AS title FROM {movies} GROUP BY movie_id)
+titles AS (SELECT movie_id, max(title) AS title FROM movies GROUP BY movie_id)
 SELECT movie_id, title, n, avg_rating FROM picked JOIN titles USING (movie_id)
 ORDER BY n DESC, movie_id
 """
@@ -78,12 +98,11 @@ ORDER BY n DESC, movie_id
 def sql_over_views_from_tables(spark: SparkSession, folder: str, statement: str = FAVOURITES_BY_AGE,
                                args: dict | None = None) -> DataFrame:
     """Answer ``statement`` over the rating tables in ``folder``, which it
-    names ``{ratings}``, ``{movies}`` and ``{users}``."""
-    tables = {name: read_table(spark, folder, name) for name in ("ratings", "movies", "users")}
+    names ``ratings``, ``movies`` and ``users``."""
     if statement is FAVOURITES_BY_AGE:
         args = {"lo": 25, "hi": 30} | (args or {})
-    used = {name: df for name, df in tables.items() if "{" + name + "}" in statement}
-    return run_sql(spark, statement, args, **used)
+    with named_views(spark, {name: read_table(spark, folder, name) for name in ("ratings", "movies", "users")}):
+        return run_sql(spark, statement, args)
 
 
 SQL_OVER_VIEWS_SQL = """

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import ratings as R
 from tessera.sources.csv import RATING_FILE_ALIASES, RATINGS_CSV_SCHEMA, read_csv, read_movies_csv, read_users_csv
+from tessera.sources.delimited import read_plain_ratings
 
 
 def save_user_rated_titles(ratings: DataFrame, movies: DataFrame, path: str,
@@ -55,12 +56,16 @@ def read_rating_inputs(spark: SparkSession, ratings_path: str, movies_path: str,
     """The ratings, movies and users files as DataFrames.
 
     ``parquet`` files describe themselves; ``csv`` files have a header line
-    and are read strictly against declared schemas (a bad number fails).
+    and are read strictly against declared schemas (a bad number fails).  In
+    ``plain_ratings``, the ratings are lines of user, movie and rating without a
+    header instead; their times are null.
     """
     if input_format == "parquet":
         return tuple(spark.read.parquet(p) for p in (ratings_path, movies_path, users_path))
-    if input_format == "csv":
-        return (read_csv(spark, ratings_path, RATINGS_CSV_SCHEMA, aliases=RATING_FILE_ALIASES),
+    if input_format in ("csv", "plain_ratings"):
+        return (read_plain_ratings(spark, ratings_path).withColumn("rated_at", F.lit(None).cast("long"))
+                if input_format == "plain_ratings" else
+                read_csv(spark, ratings_path, RATINGS_CSV_SCHEMA, aliases=RATING_FILE_ALIASES),
                 read_movies_csv(spark, movies_path),
                 read_users_csv(spark, users_path))
     raise ValueError(f"unsupported input format {input_format!r}")

@@ -169,6 +169,21 @@ def read_colon_movies(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).filter(checked).select(movie_id.alias("movie_id"), title.alias("title"))
 
 
+def read_plain_ratings(spark: SparkSession, path: str) -> DataFrame:
+    """``user,movie,rating`` lines without a header as ``user_id, movie_id,
+    rating``.  An empty rating is null and further fields are ignored; any other
+    line fails the load."""
+    parts = F.split("value", ",", -1)
+    user, movie = (convert_text(F.get(parts, F.lit(i)), T.LongType()) for i in (0, 1))
+    text = F.get(parts, F.lit(2))
+    rating = F.when(text != "", convert_text(text, T.DoubleType()))
+    good = user.isNotNull() & movie.isNotNull() & ((text == "") | rating.isNotNull())
+    checked = F.when(F.coalesce(good, F.lit(False)), F.lit(True)).otherwise(
+        F.raise_error(F.concat(F.lit("malformed rating line: "), "value")))
+    return spark.read.text(path).filter(checked).select(
+        user.alias("user_id"), movie.alias("movie_id"), rating.alias("rating"))
+
+
 def read_pipe_users(spark: SparkSession, path: str) -> DataFrame:
     """Five-field ``|``-separated user records, keeping id, age and gender."""
     return read_delimited(spark, path, PIPE_USERS_SCHEMA, "|").select("user_id", "age", "gender")

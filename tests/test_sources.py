@@ -214,3 +214,19 @@ def test_warehouse_keeps_backslashes_in_names(spark, scratch):
     s = write_text(f"{scratch}/s", ["A\\\\B\x0195", "A\\\\n\x0196"])
     got = warehouse_high_scorers(spark, p, s, "wh_names", f"{scratch}/db", 90)
     assert sorted(map(tuple, got.collect())) == [("A\\B", 30, 95), ("A\\n", 31, 96)]
+
+
+def test_ratings_without_header(spark, scratch, odd):
+    from tessera.plans.rating_report import run_rating_report
+    path = write_text(f"{scratch}/r", ["338,1,4.5", "338,2,", "7,1,3,2026-01-01"])
+    rows = [tuple(r) for r in delimited.read_plain_ratings(spark, path).collect()]
+    assert sorted(rows, key=str) == sorted([(338, 1, 4.5), (338, 2, None), (7, 1, 3.0)], key=str)
+    for bad in ("user,movie,rating", "1,2", "1,x,3", "1,2,good", ""):
+        with pytest.raises(Exception, match="malformed rating line"):
+            delimited.read_plain_ratings(spark, write_text(f"{scratch}/{len(bad)}", [bad])).select("user_id").collect()
+    movies, users = spark.createDataFrame([(1, "One", "x")], "movie_id long, title string, genres string"), \
+        spark.createDataFrame([(338, 27, "F"), (7, 30, "M")], "user_id long, age int, gender string")
+    for table, label in ((movies, "m"), (users, "u")):
+        csv.write_csv(table, f"{scratch}/{label}")
+    report = run_rating_report(spark, path, f"{scratch}/m", f"{scratch}/u", f"{scratch}/out", input_format="plain_ratings")
+    assert {r[0]: r[1] for r in report.collect()}["user_ratings"] == 2

@@ -83,3 +83,16 @@ def test_model_selection_saves_the_best(spark, scratch):
     assert ALSModel.load(f"{scratch}/model").rank == best["rank"]
     none = model_selection.select_model(ratings, f"{scratch}/none", 10**6, [2], [0.1]).first()
     assert tuple(none) == (2, 0.1, 0, None, None, False) and not os.path.exists(f"{scratch}/none")
+
+
+def test_registration_channels(spark, odd, sf001):
+    rows = [(1, 5, "b", "View"), (1, 5, "a", "View"), (1, 9, "c", "View"), (1, 10, "d", "View"), (1, 10, None, "Register"),
+            (1, 20, "z", "Register"), (2, 7, None, "Register"), (2, 6, None, "View"), (3, 1, "a", "View"),
+            (None, 8, "q", "Register")]
+    df = spark.createDataFrame(rows, "user_id long, ts long, channel string, action string")
+    got = sorted(map(tuple, logs.registration_channels(df).collect()), key=str)
+    assert got == sorted([("a", 1, 0), ("c", 0, 1), (None, 1, 1)], key=str)
+    assert sorted(map(tuple, logs.registration_channels(df, 4).collect()), key=str) == sorted(
+        [("c", 1, 1), (None, 1, 1)], key=str)
+    for folder in (odd, sf001):
+        assert_same_rows(logs.registration_channels_from_tables(spark, folder), folder, logs.REGISTRATION_CHANNELS_SQL)
