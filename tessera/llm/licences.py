@@ -95,7 +95,7 @@ def canonical_line(line: Column) -> Column:
     letters = F.regexp_replace(lowered, r"[^\p{L}\p{N}]+", "")
     for word, usual in EQUIVALENT.items():
         letters = F.replace(letters, F.lit(word), F.lit(usual))
-    return F.when(~F.rlike(F.left(lowered, F.lit(40)), F.lit(COPYRIGHT_LINE)), letters)
+    return F.when(~F.rlike(lowered, F.lit(COPYRIGHT_LINE)), letters)
 
 
 def known_digests(spark: SparkSession, known: Mapping[str, Iterable[str]] | None = None) -> DataFrame:
@@ -111,10 +111,18 @@ def _canonical_lines(text: str) -> Column:
     return F.filter(F.transform(F.split(text, "\n"), canonical_line), lambda x: x.isNotNull() & (x != ""))
 
 
+def _without_owner(canonical: Column, before: str, after: str) -> Column:
+    """``canonical`` with the owner between the terms ``before`` and ``after``,
+    however long, as one sign."""
+    pieces = F.split(canonical, before, -1)
+    named = F.transform(pieces, lambda x, i: F.when(i == 0, x).otherwise(F.regexp_replace(x, f"^.+?{after}", "*")))
+    return F.array_join(named, before)
+
+
 def _digest(canonical: Column) -> Column:
     unnamed = canonical
     for before, after in OWNERS:
-        unnamed = F.regexp_replace(unnamed, f"{before}.{{1,120}}?{after}", before + "*")
+        unnamed = _without_owner(unnamed, before, after)
     return F.sha2(F.when(F.contains(canonical, F.lit(OWNERS[-1][0])), unnamed).otherwise(canonical), 256)
 
 

@@ -32,6 +32,17 @@ def test_any_line_width(spark):
     assert {(r.doc_id, r.licence) for r in found.collect()} == {(r[0], r[2]) for r in rows}
 
 
+def test_indented_lines_and_long_owners(spark):
+    bsd = licences.full_texts()["BSD-3-Clause"][0]
+    owner = "The Regents of the Very Long Named Institute " * 20
+    rows = [(width, textwrap.indent(textwrap.fill(licences.ISC, width), " " * 30), "ISC", None) for width in range(40, 80)]
+    rows.append((100, bsd.replace("the copyright holder nor", owner + "nor").replace(
+        "THE COPYRIGHT HOLDERS AND CONTRIBUTORS", owner.upper()), "BSD-3-Clause", None))
+    rows.append((101, "This software is provided by in no event shall " * 50_000, None, None))
+    found = licences.licences_of(spark.createDataFrame(rows, SCHEMA), licences.known_digests(spark)).where("whole_text")
+    assert {(r.doc_id, r.licence) for r in found.collect()} == {(r[0], r[2]) for r in rows if r[2]}
+
+
 def test_full_texts(spark):
     texts = licences.full_texts()
     assert {"Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "MPL-2.0", "BSD-2-Clause", "BSD-3-Clause"} <= set(texts)
