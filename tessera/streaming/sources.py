@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from tessera.tables import table_path
+
 TEXT_LINE_SCHEMA = T.StructType([
     T.StructField("line_id", T.LongType()),
     T.StructField("source", T.StringType()),
@@ -41,6 +43,13 @@ def parquet_stream(spark: SparkSession, folder: str, schema: T.StructType,
     return reader.parquet(folder)
 
 
+def table_stream(spark: SparkSession, folder: str, name: str, schema: T.StructType | str) -> DataFrame:
+    """Stream table ``name`` of a data folder, whether it is one file or a
+    folder of files.  The braces make its path a pattern: without one, Spark
+    streams folders only."""
+    return spark.readStream.schema(schema).parquet(table_path(folder, f"{{{name}}}"))
+
+
 def text_line_stream(spark: SparkSession, folder: str, file_pattern: str | None = None,
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream of text lines (line_id, source, arrived_at, line)."""

@@ -192,10 +192,10 @@ def stream_word_totals_from_tables(spark: SparkSession, folder: str) -> DataFram
 
 def stream_batch_preview_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     from tessera.session import scratch_path
-    from tessera.streaming.sources import text_line_stream
+    from tessera.streaming.sources import TEXT_LINE_SCHEMA, table_stream
 
     out, ckpt = scratch_path(spark, "preview-out"), scratch_path(spark, "preview-ckpt")
-    lines = text_line_stream(spark, folder, "text_lines.parquet")
+    lines = table_stream(spark, folder, "text_lines", TEXT_LINE_SCHEMA)
     drain_query(start_batch_preview(lines, ckpt, 10, {"availableNow": True}, record_to=out))
     return spark.read.parquet(out).select("epoch", "word", "n")
 

@@ -185,3 +185,21 @@ def test_plain_text_files_arrive_once(spark, scratch):
         load()
     got = sorted(map(tuple, spark.read.parquet(f"{scratch}/out").collect()))
     assert got == [("a.txt", ""), ("a.txt", " two\r"), ("a.txt", "one"), ("b.txt", "one")]
+
+
+def assert_reads_table_of_files(spark, folder, table, schema, rows, query, want):
+    """``query`` gives ``want`` over a table kept as one file and as a folder of files."""
+    for kind in ("one", "many"):
+        os.makedirs(f"{folder}/{kind}")
+    write_batch(spark, f"{folder}/one", table, rows, schema)
+    spark.createDataFrame(rows, schema).repartition(2).write.parquet(f"{folder}/many/{table}.parquet")
+    for kind in ("one", "many"):
+        assert sorted(map(tuple, query(spark, f"{folder}/{kind}").collect())) == want
+
+
+LINES = [(1, "f", t(0), "a b a"), (2, "f", t(0, 5), "b"), (3, "f", t(6), "a")]
+
+
+def test_batch_preview_reads_a_table_of_files(spark, scratch):
+    assert_reads_table_of_files(spark, scratch, "text_lines", TEXT_LINE_SCHEMA, LINES,
+                                word_counts.stream_batch_preview_from_tables, [(0, "a", 3), (0, "b", 2)])
