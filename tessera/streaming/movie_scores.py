@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tessera.operators.ratings import ratings_latest_per_pair
 from tessera.session import scratch_path
 from tessera.streaming.results import KeptResult
-from tessera.streaming.sources import parquet_stream
+from tessera.streaming.sources import table_stream
 from tessera.streaming.word_counts import DEFAULT_TRIGGER, drain_query
 
 RATING_COLUMNS = "user_id long, movie_id long, rating double, rated_at long"
@@ -45,7 +45,7 @@ def read_movie_scores(spark: SparkSession, output: str) -> DataFrame:
 def stream_movie_scores_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Drain the ratings table as a stream and return every movie's score."""
     out = scratch_path(spark, "movie-scores-out")
-    ratings = parquet_stream(spark, folder, RATING_COLUMNS, "ratings.parquet")
+    ratings = table_stream(spark, folder, "ratings", RATING_COLUMNS)
     drain_query(start_movie_scores(ratings, out, scratch_path(spark, "movie-scores-ckpt"), {"availableNow": True}))
     return read_movie_scores(spark, out)
 

@@ -5,7 +5,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from tessera.streaming import page_views, sources, word_counts
+from tessera.streaming import movie_scores, page_views, sources, word_counts
 from tessera.streaming.sources import PAGE_LOG_SCHEMA, TEXT_LINE_SCHEMA, page_log_stream, text_line_stream
 
 DRAIN = {"availableNow": True}
@@ -203,3 +203,9 @@ LINES = [(1, "f", t(0), "a b a"), (2, "f", t(0, 5), "b"), (3, "f", t(6), "a")]
 def test_batch_preview_reads_a_table_of_files(spark, scratch):
     assert_reads_table_of_files(spark, scratch, "text_lines", TEXT_LINE_SCHEMA, LINES,
                                 word_counts.stream_batch_preview_from_tables, [(0, "a", 3), (0, "b", 2)])
+
+
+def test_movie_scores_read_a_table_of_files(spark, scratch):
+    rows = [(1, 1, 4.0, 10), (1, 1, 2.0, 20), (2, 1, 3.0, 5)]
+    assert_reads_table_of_files(spark, scratch, "ratings", movie_scores.RATING_COLUMNS, rows,
+                                movie_scores.stream_movie_scores_from_tables, [(1, 2, 2.5)])
