@@ -45,11 +45,11 @@ def read_page_view_counts(spark: SparkSession, output: str) -> DataFrame:
 def stream_page_views_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Drain the page log table as a stream and return the final counts."""
     from tessera.session import scratch_path
-    from tessera.streaming.sources import page_log_stream
+    from tessera.streaming.sources import PAGE_LOG_SCHEMA, table_stream
     from tessera.streaming.word_counts import drain_query
 
     out, ckpt = scratch_path(spark, "page-views-out"), scratch_path(spark, "page-views-ckpt")
-    logs = page_log_stream(spark, folder, "page_logs.parquet")
+    logs = table_stream(spark, folder, "page_logs", PAGE_LOG_SCHEMA)
     drain_query(start_page_view_counts(logs, out, ckpt, {"availableNow": True}))
     return read_page_view_counts(spark, out)
 

@@ -209,3 +209,10 @@ def test_movie_scores_read_a_table_of_files(spark, scratch):
     rows = [(1, 1, 4.0, 10), (1, 1, 2.0, 20), (2, 1, 3.0, 5)]
     assert_reads_table_of_files(spark, scratch, "ratings", movie_scores.RATING_COLUMNS, rows,
                                 movie_scores.stream_movie_scores_from_tables, [(1, 2, 2.5)])
+
+
+def test_page_views_read_a_table_of_files(spark, scratch):
+    day = dt.date(1970, 1, 1)
+    rows = [(day, 5, 1, 7, "search", "View"), (day, 6, 2, 7, "email", "View")]
+    assert_reads_table_of_files(spark, scratch, "page_logs", PAGE_LOG_SCHEMA, rows,
+                                page_views.stream_page_views_from_tables, [(day, 7, 2)])
