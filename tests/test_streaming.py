@@ -216,3 +216,12 @@ def test_page_views_read_a_table_of_files(spark, scratch):
     rows = [(day, 5, 1, 7, "search", "View"), (day, 6, 2, 7, "email", "View")]
     assert_reads_table_of_files(spark, scratch, "page_logs", PAGE_LOG_SCHEMA, rows,
                                 page_views.stream_page_views_from_tables, [(day, 7, 2)])
+
+
+def test_interval_counts_read_a_table_of_files(spark, scratch):
+    def query(spark, folder):
+        counts = word_counts.stream_socket_word_count_from_tables(spark, folder)
+        return counts.select(F.second("batch_start"), "word", "n")
+
+    assert_reads_table_of_files(spark, scratch, "text_lines", TEXT_LINE_SCHEMA, LINES, query,
+                                [(0, "a", 2), (0, "b", 2), (5, "a", 1)])
