@@ -225,3 +225,11 @@ def test_interval_counts_read_a_table_of_files(spark, scratch):
 
     assert_reads_table_of_files(spark, scratch, "text_lines", TEXT_LINE_SCHEMA, LINES, query,
                                 [(0, "a", 2), (0, "b", 2), (5, "a", 1)])
+
+
+def test_per_second_counts_read_a_table_of_files(spark, scratch):
+    def query(spark, folder):
+        return word_counts.stream_word_count_from_tables(spark, folder).select(F.second("batch_start"), "word", "n")
+
+    assert_reads_table_of_files(spark, scratch, "text_lines", TEXT_LINE_SCHEMA, LINES, query,
+                                [(0, "a", 2), (0, "b", 2), (6, "a", 1)])
