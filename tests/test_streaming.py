@@ -233,3 +233,8 @@ def test_per_second_counts_read_a_table_of_files(spark, scratch):
 
     assert_reads_table_of_files(spark, scratch, "text_lines", TEXT_LINE_SCHEMA, LINES, query,
                                 [(0, "a", 2), (0, "b", 2), (6, "a", 1)])
+
+
+def test_running_totals_read_a_table_of_files(spark, scratch):
+    assert_reads_table_of_files(spark, scratch, "text_lines", TEXT_LINE_SCHEMA, LINES,
+                                word_counts.stream_word_totals_from_tables, [("a", 3), ("b", 2)])
