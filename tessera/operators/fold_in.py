@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.recommend import FactorSettings, recommended_ids, training_rows
+from tessera.operators.top_scores import top_scores
 
 
 def solve_factors(rows: DataFrame, fixed: DataFrame, own: str, other: str,
@@ -91,4 +92,5 @@ def save_updated(model_path: str, new_path: str, users: DataFrame | None = None,
 
 def refreshed_lists(model: ALSModel, users: DataFrame, n: int = 10) -> DataFrame:
     """Top ``n`` movie ids, joined by ``::``, of the users in ``users``."""
-    return recommended_ids(model.recommendForUserSubset(users.select(F.col("user_id").cast("int")), n))
+    chosen = model.userFactors.join(users.select(F.col("user_id").cast("int").alias("id")), "id", "left_semi")
+    return recommended_ids(top_scores(chosen, model.itemFactors, n))
