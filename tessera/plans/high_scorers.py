@@ -27,9 +27,13 @@ WAREHOUSE_SCORES = T.StructType([T.StructField("name", T.StringType()),
 def save_high_scorer_profiles(spark: SparkSession, scores_json_path: str, people: DataFrame,
                               out_path: str, over: int = 90) -> DataFrame:
     """Write strict high scorers with their ages as JSON Lines to a new
-    folder (failing if it exists) and return the rows read back."""
+    folder (failing if it exists) and return the rows read back.
+
+    The files are compressed: a common name gives as many equal rows as it has
+    scores times people, one after another.
+    """
     scores = read_scores_json(spark, scores_json_path)
-    write_json_lines(high_scorer_profiles(scores, people, over), out_path, mode="errorifexists")
+    write_json_lines(high_scorer_profiles(scores, people, over), out_path, mode="errorifexists", compression="gzip")
     return spark.read.schema(PROFILE_SCHEMA).json(out_path)
 
 

@@ -47,6 +47,6 @@ def parse_json_column(df: DataFrame, column: str, schema: T.StructType | str) ->
 NAME_AGE_JSON_SCHEMA = "name string, age bigint"
 
 
-def write_json_lines(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+def write_json_lines(df: DataFrame, path: str, mode: str = "errorifexists", compression: str = "none") -> None:
     """Write JSON Lines; the default mode fails when ``path`` exists."""
-    df.write.mode(mode).json(path)
+    df.write.mode(mode).json(path, compression=compression)

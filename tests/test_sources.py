@@ -136,6 +136,7 @@ def test_high_scorer_profiles_saved_once(spark, scratch):
     got = save_high_scorer_profiles(spark, path, people, out)
     assert sorted(map(tuple, got.collect()), key=str) == sorted(
         [("Ann", 30, 97), ("Ann", 31, 97), ("Bo", None, 91)], key=str)
+    assert glob.glob(f"{out}/*.json.gz") and not glob.glob(f"{out}/*.json")
     with pytest.raises(AnalysisException):
         save_high_scorer_profiles(spark, path, people, out)
 
