Benchmark decontamination: tile from seed places, not from shuffled texts

Symptom: finding benchmark items in 0.51 GB of documents shuffled 568 MB, more than the input, and read the documents twice.
Evidence: 566 MB of it were whole texts, sorted and joined to the 7,142 pairs of a document and an item worth comparing, out of 256,410 documents.
Fix: the first pass also notes where each seed begins in a document; tiling can only mark runs that start from seeds, so it works from these places and the item, and the texts are neither read again nor shuffled.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 402 -> 372 s, shuffle 0.69 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.60 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 2670 -> 2597 s, shuffle 6.89 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 6.04 GB, longest task 54 -> 57 s, peak JVM execution memory of a task 105 -> 105 MB; with hot keys, at 0.6 GB of input CPU 201 -> 227 s, shuffle 0.20 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.18 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -5,6 +5,9 @@ found by a join on their hashes.  Where the seeds could cover enough of an
 item, the two texts are tiled: the longest common run of words that is still
 unmarked in both is marked, again and again.  The share of the item that ends
 up marked does not depend on the order of its passages.
+
+Only runs that both texts share can be marked, so the places of the seeds are
+all that tiling needs of a document; its text is read once and never shuffled.
 """
 
 from __future__ import annotations
@@ -107,7 +110,8 @@ def _seeds(texts: Iterable[str | None], length: int) -> pd.Series:
 
 
 def _document_seeds(docs: DataFrame, length: int) -> DataFrame:
-    """Distinct seeds of every document, ``doc_key, seed``.
+    """Distinct seeds of every document and where they begin, ``doc_key, seed,
+    text_places``.
 
     Texts are taken one by one and seeds handed on in small batches, so that a
     task holds little beside the batch of texts it reads.
@@ -116,36 +120,57 @@ def _document_seeds(docs: DataFrame, length: int) -> DataFrame:
         known = WordHashes()
         for batch in batches:
             keys, texts = batch.column(0), batch.column(1)
-            rows, found, waiting = [], [], 0
+            rows, found, times, places, waiting = [], [], [], [], 0
             for i in range(len(texts)):
-                own = np.unique(run_hashes(known.of(texts[i].as_py()), length))
+                runs = run_hashes(known.of(texts[i].as_py()), length)
+                own, counts = np.unique(runs, return_counts=True)
                 rows.append(np.full(len(own), i))
                 found.append(own)
-                waiting += len(own)
+                times.append(counts)
+                places.append(np.argsort(runs, kind="stable").astype(np.int32))  # seed by seed, like ``own``
+                waiting += len(runs)
                 if waiting >= SEEDS_AT_ONCE or i == len(texts) - 1:
+                    ends = np.cumsum(np.concatenate([[0], *times]), dtype=np.int32)
                     yield pa.RecordBatch.from_arrays(
-                        [keys.take(pa.array(np.concatenate(rows))), pa.array(np.concatenate(found).view(np.int64))],
-                        names=["doc_key", "seed"])
-                    rows, found, waiting = [], [], 0
+                        [keys.take(pa.array(np.concatenate(rows))), pa.array(np.concatenate(found).view(np.int64)),
+                         pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(places)))],
+                        names=["doc_key", "seed", "text_places"])
+                    rows, found, times, places, waiting = [], [], [], [], 0
 
     keyed = docs.select(row_key().alias("doc_key"), "text")
-    return keyed.mapInArrow(seeds, f"doc_key {keyed.schema['doc_key'].dataType.simpleString()}, seed long")
+    return keyed.mapInArrow(seeds, f"doc_key {keyed.schema['doc_key'].dataType.simpleString()}, "
+                            "seed long, text_places array<int>")
+
+
+def shared_words(item: np.ndarray, shared: list[dict], length: int) -> np.ndarray:
+    """Word hashes of a document where it shares runs of ``length`` words with
+    the item, up to the last of them, and 0 elsewhere.
+
+    ``shared`` has the ``item_place`` of each run and its ``text_places``.
+    """
+    run = np.arange(length)
+    text = np.zeros(max(max(s["text_places"]) for s in shared) + length, np.uint64)
+    for s in shared:
+        text[np.add.outer(s["text_places"], run)] = item[s["item_place"] + run]
+    return text
 
 
 def _with_tiles(pairs: DataFrame, least: int) -> DataFrame:
-    """Replace ``item_text`` and ``text``, the last columns, by their ``tiles``."""
+    """Replace ``item_text`` and ``shared``, the last columns, by the ``tiles``."""
     places = pa.list_(pa.struct([(n, pa.int32()) for n in ("item_start", "text_start", "length")]))
 
     def tiled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordHashes()
         for batch in batches:
-            *others, items, texts = batch.columns
+            *others, texts, shared = batch.columns
+            items = (known.of(t.as_py()) for t in texts)
             tiles = [[dict(zip(("item_start", "text_start", "length"), t))
-                      for t in tile(known.of(a.as_py()), known.of(b.as_py()), least)] for a, b in zip(items, texts)]
+                      for t in tile(item, shared_words(item, s.as_py(), least), least)]
+                     for item, s in zip(items, shared)]
             yield pa.RecordBatch.from_arrays([*others, pa.array(tiles, places)],
                                              names=[*batch.schema.names[:-2], "tiles"])
 
-    kept = pairs.drop("item_text", "text").schema
+    kept = pairs.drop("item_text", "shared").schema
     return pairs.mapInArrow(tiled, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in kept)
                             + ", tiles array<struct<item_start: int, text_start: int, length: int>>")
 
@@ -173,22 +198,26 @@ def benchmark_overlaps(docs: DataFrame, items: DataFrame, least_run: int = 5,
                          F.col("text").alias("item_text")).where("item_text is not null").distinct()
     item_seeds = items.select("item_id", "item_key", F.posexplode(seeds("item_text"))
                               .alias("place", "seed")).withColumn(
-        "n_seeds", F.count("*").over(Window.partitionBy("item_id", "item_key")))
+        "n_seeds", F.count("*").over(Window.partitionBy("item_id", "item_key"))).withColumn(
+        "item_place", F.min("place").over(Window.partitionBy("item_id", "item_key", "seed")))
     # What the seeds of an item cover bounds what any tiling can mark.
     reach = F.size(F.array_distinct(F.flatten(F.transform(
         "places", lambda p: F.sequence(p, p + least_run - 1)))))
     hits = (_document_seeds(docs, least_run).join(item_seeds, "seed")
             .groupBy("doc_key", "item_id", "item_key")
-            .agg(F.collect_set("place").alias("places"), F.max("n_seeds").alias("n_seeds"))
+            .agg(F.collect_set("place").alias("places"), F.max("n_seeds").alias("n_seeds"),
+                 F.collect_set(F.struct("item_place", "text_places")).alias("shared"))
             .where(reach >= coverage * (F.col("n_seeds") + least_run - 1)))
-    hits = cut_lineage(hits.select("doc_key", "item_id", "item_key",
-                                   (F.col("n_seeds") + least_run - 1).alias("item_words")))
-    texts = docs.select(row_key().alias("doc_key"), "text")
+    # A pair is a small row but slow to tile: a given number of partitions keeps
+    # adaptive execution from putting many of them into one task.
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hits = cut_lineage(hits.select("doc_key", "item_id", "item_key", "shared",
+                                   (F.col("n_seeds") + least_run - 1).alias("item_words"))
+                       .repartition(parts, "doc_key", "item_id", "item_key"))
     pairs = _with_tiles(
-        hits.join(texts, "doc_key")
-        .join(items.withColumnRenamed("item_id", "_id").withColumnRenamed("item_key", "_key"),
-              F.col("item_id").eqNullSafe(F.col("_id")) & (F.col("item_key") == F.col("_key")))
-        .select("doc_key", "item_id", "item_words", "item_text", "text"), least_run)
+        hits.join(items.withColumnRenamed("item_id", "_id").withColumnRenamed("item_key", "_key"),
+                  F.col("item_id").eqNullSafe(F.col("_id")) & (F.col("item_key") == F.col("_key")))
+        .select("doc_key", "item_id", "item_words", "item_text", "shared"), least_run)
     covered = F.aggregate("tiles", F.lit(0), lambda n, t: n + t["length"])
     return (pairs.withColumn("covered_words", covered)
             .withColumn("coverage", F.col("covered_words") / F.col("item_words"))
