stream_word_count: don't shuffle the counts again when one batch holds them all

Symptom: counting the words of 0.02 GB of text lines per second shuffled 153 MB.
Evidence: half of it counts the words of the batch; the other half regroups the 4,327,478 finished counts on reading, though a table that is drained at once is a single batch with one row for each second and word.
Fix: kept stream results add up changes only where a group of folders holds more than one batch; this also serves the running totals, interval counts, page views and movie scores.
Effect: at 1 GB of input CPU 304 -> 313 s, shuffle 1.50 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 1621 -> 1366 s, shuffle 6.92 -> 4.63 GB, spill 4.61 -> 2.74 GB, read 2.36 -> 2.36 GB, longest task 38 -> 38 s, peak JVM execution memory of a task 1141 -> 1141 MB; with hot keys, at 1 GB of input CPU 374 -> 294 s, shuffle 1.50 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -15,6 +15,7 @@ by the rules of the storage when no reader uses them any more.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -63,18 +64,26 @@ class KeptResult:
     def _changes(self, spark: SparkSession, group: int) -> DataFrame:
         return spark.read.parquet(f"{self.output}/group={group}")
 
+    def _merged(self, spark: SparkSession, group: int) -> DataFrame:
+        """One row for each key.  A single batch has that already, so the result
+        of a table that was drained at once is not shuffled again."""
+        changes = self._changes(spark, group)
+        batches = {m[1] for f in changes.inputFiles() if (m := re.search(rf"/({EPOCH}=\d+)/[^/]*$", f))}
+        return self.merge(changes) if len(batches) > 1 else changes.drop(EPOCH)
+
     def write(self, changes: DataFrame, epoch: int) -> None:
-        """Keep the changes of one batch; begin a new group when one is full.
-        Batches must come in order, as ``foreachBatch`` delivers them."""
+        """Keep the changes of one batch, one row for each key; begin a new
+        group when one is full.  Batches must come in order, as
+        ``foreachBatch`` delivers them."""
         spark, group = changes.sparkSession, epoch // self.every
         if group:
             last = self._group(spark)
             if last < group:
                 base = f"{self.output}/group={group}/{EPOCH}={group * self.every - 1}"
-                self.merge(self._changes(spark, last)).write.mode("overwrite").parquet(base)
+                self._merged(spark, last).write.mode("overwrite").parquet(base)
                 publish(spark.createDataFrame([(group,)], "group int"), f"{self.output}/bases")
         changes.write.mode("overwrite").parquet(f"{self.output}/group={group}/{EPOCH}={epoch}")
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The result as of the last finished batch."""
-        return self.merge(self._changes(spark, self._group(spark)))
+        return self._merged(spark, self._group(spark))

@@ -29,6 +29,17 @@ def test_bases_hold_all_earlier_batches(spark, scratch):
     assert files and all("/group=2/" in f for f in files)
 
 
+def test_a_single_batch_is_not_merged_again(spark, scratch, capsys):
+    kept = KeptResult(f"{scratch}/out", sums(["word"], ["n"]))
+    batch = spark.createDataFrame([("a", 1), (None, 2), ("", 3)], "word string, n long")
+    for epoch, shuffles in ((0, False), (1, True)):
+        kept.write(batch, epoch)
+        kept.read(spark).explain()
+        assert ("Exchange" in capsys.readouterr().out) == shuffles
+        assert kept.read(spark).dtypes == batch.dtypes
+        assert rows(kept, spark) == {"a": epoch + 1, None: 2 * (epoch + 1), "": 3 * (epoch + 1)}
+
+
 def test_replays_change_nothing(spark, scratch):
     """A batch comes again after a failure before, while or after it began a new group."""
     kept = KeptResult(f"{scratch}/out", sums(["word"], ["n"]), every=2)
