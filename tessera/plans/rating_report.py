rating_report_csv_inputs: parse the ratings three times instead of seven

Symptom: the nine rating reports from comma-separated files read 16.3 million rows of 2 million ratings and took 2,178 CPU seconds a GB.
Evidence: the plan scanned and checked the ratings file anew for nearly every report, seven times in all, and the grouped ones were counted again with other columns.
Fix: the counts per movie, the totals per user and the one user's own ratings are each computed once and kept in the checkpoint folder; all reports are made from these.
Effect: at 1 GB of input CPU 654 -> 378 s, shuffle 0.10 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 4.92 -> 1.99 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 109 -> 69 MB; at 6 GB of input CPU 3366 -> 1559 s, shuffle 0.75 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 27.63 -> 12.61 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 218 -> 109 MB; with hot keys, at 1 GB of input CPU 852 -> 428 s, shuffle 0.11 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 4.83 -> 1.95 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 109 -> 69 MB.

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import ratings as R
+from tessera.session import checkpoint_root
 from tessera.sources.csv import RATING_FILE_ALIASES, RATINGS_CSV_SCHEMA, read_csv, read_movies_csv, read_users_csv
 from tessera.sources.delimited import read_plain_ratings
 
@@ -108,15 +109,22 @@ REPORT_COLUMNS = ("user_id bigint, movie_id bigint, title string, genres string,
                   "age int, gender string, n bigint, avg_rating double")
 
 
-def all_reports(ratings: DataFrame, movies: DataFrame, users: DataFrame, titles_path: str) -> DataFrame:
+def all_reports(ratings: DataFrame, movies: DataFrame, users: DataFrame, titles_path: str,
+                user: int = 338) -> DataFrame:
     """The rows of every report in one table, each labelled with its
     ``report``; columns that a report lacks are null.
 
     One user's titled ratings are also saved at ``titles_path``, replacing
-    earlier output.
+    earlier output.  Every report needs only the counts per movie, the totals
+    per user or the user's own ratings; these are kept, as the ratings would
+    otherwise be read and parsed again for each report.
     """
-    reports = rating_reports(ratings, movies, users)
-    reports["user_rated_titles"] = save_user_rated_titles(ratings, movies, titles_path)
+    checkpoint_root(ratings.sparkSession)
+    by_movie = R.rating_counts(ratings, "movie_id").checkpoint()
+    by_user = R.user_rating_totals(ratings).checkpoint()
+    own = R.user_ratings(ratings, user).checkpoint()
+    reports = rating_reports(own, movies, users, user, by_movie=by_movie, by_user=by_user)
+    reports["user_rated_titles"] = save_user_rated_titles(own, movies, titles_path, user)
     together = ratings.sparkSession.createDataFrame([], f"report string, {REPORT_COLUMNS}")
     for name, df in reports.items():
         together = together.unionByName(df.withColumn("report", F.lit(name)), allowMissingColumns=True)
