Benchmark decontamination: keep seed places once per document, not per item

Symptom: four documents of a million equal words, beside 400 items that hold the same five-word phrase, filled a 1.8 GB heap (peak 2,000 MB; 491 MB when texts were still joined).
Evidence: the places of a shared phrase were copied into the group of every item with that phrase, even where the pair was not worth tiling.
Fix: places are kept in one row for each document and are joined only to the pairs worth tiling.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 402 -> 372 s, shuffle 0.69 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.60 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 2670 -> 2597 s, shuffle 6.89 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 6.04 GB, longest task 54 -> 57 s, peak JVM execution memory of a task 105 -> 105 MB; with hot keys, at 0.6 GB of input CPU 201 -> 227 s, shuffle 0.20 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.18 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -146,12 +146,16 @@ def shared_words(item: np.ndarray, shared: list[dict], length: int) -> np.ndarra
     """Word hashes of a document where it shares runs of ``length`` words with
     the item, up to the last of them, and 0 elsewhere.
 
-    ``shared`` has the ``item_place`` of each run and its ``text_places``.
+    ``shared`` has the ``seed`` of each run that the document shares with any
+    item and its ``text_places``.
     """
-    run = np.arange(length)
-    text = np.zeros(max(max(s["text_places"]) for s in shared) + length, np.uint64)
+    at = {seed: i for i, seed in enumerate(run_hashes(item, length).view(np.int64).tolist())}
+    shared = [s for s in shared if s["seed"] in at]
+    text = np.zeros(max(s["text_places"][-1] for s in shared) + length, np.uint64)
     for s in shared:
-        text[np.add.outer(s["text_places"], run)] = item[s["item_place"] + run]
+        places = np.array(s["text_places"])
+        for k in range(length):
+            text[places + k] = item[at[s["seed"]] + k]
     return text
 
 
@@ -196,27 +200,28 @@ def benchmark_overlaps(docs: DataFrame, items: DataFrame, least_run: int = 5,
 
     items = items.select("item_id", F.xxhash64("text").alias("item_key"),
                          F.col("text").alias("item_text")).where("item_text is not null").distinct()
-    item_seeds = items.select("item_id", "item_key", F.posexplode(seeds("item_text"))
-                              .alias("place", "seed")).withColumn(
-        "n_seeds", F.count("*").over(Window.partitionBy("item_id", "item_key"))).withColumn(
-        "item_place", F.min("place").over(Window.partitionBy("item_id", "item_key", "seed")))
+    item_seeds = cut_lineage(items.select("item_id", "item_key", F.posexplode(seeds("item_text"))
+                                          .alias("place", "seed")).withColumn(
+        "n_seeds", F.count("*").over(Window.partitionBy("item_id", "item_key"))))
+    # Places are kept once for a document, not for each item that shares them: a
+    # long text may repeat a phrase of many items.  A given number of partitions
+    # keeps adaptive execution from tiling these small rows in a few tasks.
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shared = cut_lineage(_document_seeds(docs, least_run).join(item_seeds, "seed", "left_semi")
+                         .groupBy("doc_key").agg(F.collect_set(F.struct("seed", "text_places")).alias("shared"))
+                         .repartition(parts, "doc_key"))
     # What the seeds of an item cover bounds what any tiling can mark.
     reach = F.size(F.array_distinct(F.flatten(F.transform(
         "places", lambda p: F.sequence(p, p + least_run - 1)))))
-    hits = (_document_seeds(docs, least_run).join(item_seeds, "seed")
+    hits = (shared.select("doc_key", F.explode("shared.seed").alias("seed")).join(item_seeds, "seed")
             .groupBy("doc_key", "item_id", "item_key")
-            .agg(F.collect_set("place").alias("places"), F.max("n_seeds").alias("n_seeds"),
-                 F.collect_set(F.struct("item_place", "text_places")).alias("shared"))
-            .where(reach >= coverage * (F.col("n_seeds") + least_run - 1)))
-    # A pair is a small row but slow to tile: a given number of partitions keeps
-    # adaptive execution from putting many of them into one task.
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hits = cut_lineage(hits.select("doc_key", "item_id", "item_key", "shared",
-                                   (F.col("n_seeds") + least_run - 1).alias("item_words"))
-                       .repartition(parts, "doc_key", "item_id", "item_key"))
+            .agg(F.collect_set("place").alias("places"), F.max("n_seeds").alias("n_seeds"))
+            .where(reach >= coverage * (F.col("n_seeds") + least_run - 1))
+            .select("doc_key", "item_id", "item_key", (F.col("n_seeds") + least_run - 1).alias("item_words")))
     pairs = _with_tiles(
-        hits.join(items.withColumnRenamed("item_id", "_id").withColumnRenamed("item_key", "_key"),
-                  F.col("item_id").eqNullSafe(F.col("_id")) & (F.col("item_key") == F.col("_key")))
+        hits.join(shared, "doc_key")
+        .join(items.withColumnRenamed("item_id", "_id").withColumnRenamed("item_key", "_key"),
+              F.col("item_id").eqNullSafe(F.col("_id")) & (F.col("item_key") == F.col("_key")))
         .select("doc_key", "item_id", "item_words", "item_text", "shared"), least_run)
     covered = F.aggregate("tiles", F.lit(0), lambda n, t: n + t["length"])
     return (pairs.withColumn("covered_words", covered)
