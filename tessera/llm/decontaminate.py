Benchmark decontamination: spread the tiling over all partitions

Symptom: the 7,142 pairs of a document and an item found in 0.51 GB of documents were tiled in 4 tasks, the longest of 6 s.
Evidence: the pairs are small rows but slow to tile, so adaptive execution, which goes by bytes, put them together when they were joined to their places.
Fix: the pairs get the session's number of shuffle partitions right before that join.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 402 -> 372 s, shuffle 0.69 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.60 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 2670 -> 2597 s, shuffle 6.89 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 6.04 GB, longest task 54 -> 57 s, peak JVM execution memory of a task 105 -> 105 MB; with hot keys, at 0.6 GB of input CPU 201 -> 227 s, shuffle 0.20 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.18 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -204,12 +204,9 @@ def benchmark_overlaps(docs: DataFrame, items: DataFrame, least_run: int = 5,
                                           .alias("place", "seed")).withColumn(
         "n_seeds", F.count("*").over(Window.partitionBy("item_id", "item_key"))))
     # Places are kept once for a document, not for each item that shares them: a
-    # long text may repeat a phrase of many items.  A given number of partitions
-    # keeps adaptive execution from tiling these small rows in a few tasks.
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # long text may repeat a phrase of many items.
     shared = cut_lineage(_document_seeds(docs, least_run).join(item_seeds, "seed", "left_semi")
-                         .groupBy("doc_key").agg(F.collect_set(F.struct("seed", "text_places")).alias("shared"))
-                         .repartition(parts, "doc_key"))
+                         .groupBy("doc_key").agg(F.collect_set(F.struct("seed", "text_places")).alias("shared")))
     # What the seeds of an item cover bounds what any tiling can mark.
     reach = F.size(F.array_distinct(F.flatten(F.transform(
         "places", lambda p: F.sequence(p, p + least_run - 1)))))
@@ -218,8 +215,11 @@ def benchmark_overlaps(docs: DataFrame, items: DataFrame, least_run: int = 5,
             .agg(F.collect_set("place").alias("places"), F.max("n_seeds").alias("n_seeds"))
             .where(reach >= coverage * (F.col("n_seeds") + least_run - 1))
             .select("doc_key", "item_id", "item_key", (F.col("n_seeds") + least_run - 1).alias("item_words")))
+    # A given number of partitions keeps adaptive execution from tiling these
+    # small rows in a few tasks.
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pairs = _with_tiles(
-        hits.join(shared, "doc_key")
+        hits.repartition(parts, "doc_key").join(shared, "doc_key")
         .join(items.withColumnRenamed("item_id", "_id").withColumnRenamed("item_key", "_key"),
               F.col("item_id").eqNullSafe(F.col("_id")) & (F.col("item_key") == F.col("_key")))
         .select("doc_key", "item_id", "item_words", "item_text", "shared"), least_run)
